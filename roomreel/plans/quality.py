@@ -176,3 +176,95 @@ def renter_rental_share(rental: DataFrame, min_share: float = 0.01) -> DataFrame
         .where(F.col("share") >= F.lit(min_share))
         .select("customer_id", F.col("rentals").cast("long"), "share")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each check returns, used by the tests.
+REFERENCE_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}' AS child, '{p}.{pc}' AS parent, CAST(COUNT(*) AS BIGINT) AS child_rows,
+       CAST(COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{pc} = c.{cc})) AS BIGINT) AS missing_rows,
+       CAST(COUNT(DISTINCT c.{cc}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{pc} = c.{cc})) AS BIGINT)
+         AS missing_values
+FROM {c} c WHERE c.{cc} IS NOT NULL"""
+    for c, cc, p, pc in REFERENCES
+)
+
+HOUSING_TABLE_AUDIT_SQL = """
+WITH ro AS (SELECT *, COUNT(*) OVER (PARTITION BY id) AS copies FROM rooms),
+st AS (SELECT *, COUNT(*) OVER (PARTITION BY id) AS copies FROM students)
+SELECT 'rooms' AS table_name, rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'id_duplicate' AS rule, COUNT(*) FILTER (WHERE copies > 1) AS violations FROM ro
+  UNION ALL SELECT 'id_range', COUNT(*) FILTER (WHERE id NOT BETWEEN -2147483648 AND 2147483647) FROM ro
+  UNION ALL SELECT 'name_null', COUNT(*) FILTER (WHERE name IS NULL) FROM ro
+  UNION ALL SELECT 'name_length', COUNT(*) FILTER (WHERE length(name) > 255) FROM ro)
+UNION ALL
+SELECT 'students', rule, CAST(violations AS BIGINT) FROM (
+  SELECT 'id_duplicate' AS rule, COUNT(*) FILTER (WHERE copies > 1) AS violations FROM st
+  UNION ALL SELECT 'id_range', COUNT(*) FILTER (WHERE id NOT BETWEEN -2147483648 AND 2147483647) FROM st
+  UNION ALL SELECT 'name_null', COUNT(*) FILTER (WHERE name IS NULL) FROM st
+  UNION ALL SELECT 'name_length', COUNT(*) FILTER (WHERE length(name) > 255) FROM st
+  UNION ALL SELECT 'sex_value', COUNT(*) FILTER (WHERE sex IS NOT NULL AND sex NOT IN ('M', 'F')) FROM st
+  UNION ALL SELECT 'room_range', COUNT(*) FILTER (WHERE room NOT BETWEEN -2147483648 AND 2147483647) FROM st
+  UNION ALL SELECT 'room_unknown', COUNT(*) FILTER (
+    WHERE room IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rooms r WHERE r.id = st.room)) FROM st)
+"""
+
+LATE_RENTAL_ARRIVALS_SQL = """
+WITH o AS (
+  SELECT rental_id, rental_date, last_update,
+         MAX(rental_date) OVER (ORDER BY last_update, rental_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+  FROM rental)
+SELECT rental_id, rental_date, last_update,
+       CAST((epoch_us(mx) - epoch_us(rental_date)) / 3600000000.0 AS DOUBLE) AS hours_behind
+FROM o WHERE rental_date < mx - INTERVAL 7 DAY
+"""
+
+MULTI_CATEGORY_FILMS_SQL = """
+SELECT f.film_id, f.title, CAST(COUNT(*) AS BIGINT) AS categories, list(c.name ORDER BY c.name) AS category_names
+FROM film f JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = f.film_id
+JOIN category c ON c.category_id = fc.category_id
+GROUP BY f.film_id, f.title
+HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT DISTINCT payment_id, rental_id, customer_id, amount FROM payment p
+WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
+"""
+
+DANGLING_RENTAL_COPIES_SQL = """
+SELECT DISTINCT rental_id, inventory_id, customer_id, rental_date FROM rental r
+WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.inventory_id = r.inventory_id)
+"""
+
+RENTAL_TIME_ANOMALIES_SQL = """
+SELECT DISTINCT rental_id, rental_date, return_date,
+       CAST((epoch_us(return_date) - epoch_us(rental_date)) / 3600000000.0 AS DOUBLE) AS hours
+FROM rental WHERE return_date < rental_date
+"""
+
+UNPAID_RENTALS_SQL = """
+SELECT DISTINCT rental_id, customer_id, rental_date, return_date FROM rental r
+WHERE return_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM payment p WHERE p.rental_id = r.rental_id)
+"""
+
+NAMESAKE_ACTORS_SQL = """
+SELECT first_name, last_name, CAST(COUNT(DISTINCT actor_id) AS BIGINT) AS actors,
+       list(DISTINCT actor_id ORDER BY actor_id) AS actor_ids
+FROM actor GROUP BY first_name, last_name HAVING COUNT(DISTINCT actor_id) >= 2
+"""
+
+CITY_NAMESAKES_SQL = """
+SELECT city, CAST(COUNT(DISTINCT city_id) AS BIGINT) AS city_ids, CAST(COUNT(*) AS BIGINT) AS renters
+FROM renter GROUP BY city HAVING COUNT(DISTINCT city_id) >= 2
+"""
+
+RENTER_ACTIVE_ANOMALIES_SQL = """
+SELECT customer_id, city, active FROM renter WHERE active IS NULL OR active NOT IN (0, 1)
+"""
+
+RENTER_RENTAL_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, customer_id FROM rental),
+c AS (SELECT customer_id, COUNT(*) AS n FROM r GROUP BY customer_id)
+SELECT customer_id, CAST(n AS BIGINT) AS rentals, CAST(n AS DOUBLE) / (SELECT COUNT(*) FROM r) AS share
+FROM c WHERE CAST(n AS DOUBLE) / (SELECT COUNT(*) FROM r) >= 0.01
+"""

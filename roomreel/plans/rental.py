@@ -323,3 +323,217 @@ __all__ = [
     "category_hours_by_city", "top_category_by_city_hours", "revenue_by_city", "renter_activity",
     "top_renters_by_spend", "store_monthly_rentals", "film_stock_gaps", "rental_hours", "rental_films",
 ]
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Feed copies are removed with DISTINCT, hours are computed from epoch microseconds.
+_DISTINCT_FEEDS = """
+r AS (SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date FROM rental),
+p AS (SELECT DISTINCT payment_id, customer_id, rental_id, amount, payment_date FROM payment),
+fc AS (SELECT DISTINCT film_id, category_id FROM film_category)"""
+
+FILMS_PER_CATEGORY_SQL = """
+SELECT c.name, CAST(COUNT(fc.film_id) AS BIGINT) AS film_count
+FROM category c LEFT JOIN film_category fc ON fc.category_id = c.category_id
+GROUP BY c.name
+ORDER BY film_count DESC
+"""
+
+UNSTOCKED_FILMS_SQL = """
+SELECT f.film_id, f.title FROM film f
+WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
+ORDER BY f.film_id
+"""
+
+FILM_RENTAL_COUNTS_SQL = """
+WITH """ + _DISTINCT_FEEDS + """
+SELECT f.film_id, f.title,
+       CAST((SELECT COUNT(*) FROM inventory i WHERE i.film_id = f.film_id) AS BIGINT) AS copies,
+       CAST((SELECT COUNT(*) FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+             WHERE i.film_id = f.film_id) AS BIGINT) AS rentals
+FROM film f
+"""
+
+_ACTOR_COUNTS = """
+counts AS (
+  SELECT a.actor_id, a.first_name, a.last_name, COUNT(r.rental_id) AS rentals_count
+  FROM actor a
+  LEFT JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.actor_id = a.actor_id
+  LEFT JOIN film f ON f.film_id = fa.film_id
+  LEFT JOIN inventory i ON i.film_id = f.film_id
+  LEFT JOIN r ON r.inventory_id = i.inventory_id
+  GROUP BY a.actor_id, a.first_name, a.last_name)"""
+
+MOST_RENTED_ACTORS_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _ACTOR_COUNTS + """,
+ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY rentals_count DESC) AS rk FROM counts)
+SELECT first_name, last_name, CAST(rentals_count AS BIGINT) AS rentals_count FROM ranked WHERE rk <= 10
+"""
+
+ACTOR_RENTAL_RANKING_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _ACTOR_COUNTS + """
+SELECT actor_id, first_name, last_name, CAST(rentals_count AS BIGINT) AS rentals_count,
+       CAST(DENSE_RANK() OVER (ORDER BY rentals_count DESC) AS BIGINT) AS rentals_rank
+FROM counts
+"""
+
+_CATEGORY_REVENUE = """
+t AS (
+  SELECT c.name, SUM(p.amount) AS money_spent
+  FROM p JOIN (SELECT DISTINCT rental_id, inventory_id FROM r) rr ON rr.rental_id = p.rental_id
+  JOIN inventory i ON i.inventory_id = rr.inventory_id
+  JOIN film f ON f.film_id = i.film_id
+  JOIN fc ON fc.film_id = f.film_id
+  JOIN category c ON c.category_id = fc.category_id
+  GROUP BY c.name)"""
+
+TOP_REVENUE_CATEGORY_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _CATEGORY_REVENUE + """
+SELECT name, CAST(money_spent AS DECIMAL(15, 2)) AS money_spent FROM t
+WHERE money_spent = (SELECT MAX(money_spent) FROM t)
+"""
+
+CATEGORY_REVENUE_RANKING_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _CATEGORY_REVENUE + """
+SELECT n.name, CAST(t.money_spent AS DECIMAL(15, 2)) AS money_spent,
+       CAST(DENSE_RANK() OVER (ORDER BY t.money_spent DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM (SELECT DISTINCT name FROM category) n LEFT JOIN t ON t.name = n.name
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = """
+WITH """ + _DISTINCT_FEEDS + """
+SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month, c.name,
+       CAST(SUM(p.amount) AS DECIMAL(15, 2)) AS money_spent, CAST(COUNT(DISTINCT p.payment_id) AS BIGINT) AS payments
+FROM p JOIN (SELECT DISTINCT rental_id, inventory_id FROM r) rr ON rr.rental_id = p.rental_id
+JOIN inventory i ON i.inventory_id = rr.inventory_id
+JOIN film f ON f.film_id = i.film_id
+JOIN fc ON fc.film_id = f.film_id
+JOIN category c ON c.category_id = fc.category_id
+GROUP BY 1, 2
+"""
+
+TOP_ACTORS_IN_CATEGORY_SQL = """
+WITH films AS (
+  SELECT DISTINCT fc.film_id FROM film_category fc
+  JOIN category c ON c.category_id = fc.category_id JOIN film f ON f.film_id = fc.film_id
+  WHERE c.name = 'Children'),
+per AS (
+  SELECT a.actor_id, a.first_name, a.last_name, COUNT(DISTINCT fa.film_id) AS appearance_number
+  FROM actor a JOIN film_actor fa ON fa.actor_id = a.actor_id JOIN films ON films.film_id = fa.film_id
+  GROUP BY a.actor_id, a.first_name, a.last_name),
+ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY appearance_number DESC) AS rk FROM per)
+SELECT actor_id, first_name, last_name, CAST(appearance_number AS BIGINT) AS appearance_number,
+       CAST(rk AS BIGINT) AS appearance_number_rank
+FROM ranked WHERE rk <= 3
+ORDER BY appearance_number DESC, first_name, last_name
+"""
+
+ACTOR_CATEGORY_APPEARANCES_SQL = """
+WITH af AS (
+  SELECT fa.actor_id, c.name AS category_name, COUNT(DISTINCT fa.film_id) AS films
+  FROM film_actor fa JOIN actor a ON a.actor_id = fa.actor_id JOIN film f ON f.film_id = fa.film_id
+  JOIN film_category fc ON fc.film_id = f.film_id JOIN category c ON c.category_id = fc.category_id
+  GROUP BY fa.actor_id, c.name)
+SELECT actor_id, category_name, CAST(films AS BIGINT) AS films,
+       CAST(DENSE_RANK() OVER (PARTITION BY category_name ORDER BY films DESC) AS BIGINT) AS category_rank
+FROM af
+"""
+
+RENTER_STATUS_BY_CITY_SQL = """
+SELECT city, CAST(COUNT(*) FILTER (WHERE active = 1) AS BIGINT) AS active_customers,
+       CAST(COUNT(*) FILTER (WHERE active = 0) AS BIGINT) AS inactive_customers
+FROM renter GROUP BY city
+ORDER BY inactive_customers DESC
+"""
+
+CITY_PATTERN_FILTER_SQL = """
+SELECT DISTINCT city_id, city FROM renter WHERE city LIKE 'A%' OR city LIKE '%-%'
+"""
+
+_CITY_CATEGORY_MICROS = """
+t AS (
+  SELECT re.city, c.name AS category_name,
+         SUM(epoch_us(r.return_date) - epoch_us(r.rental_date)) AS micros, COUNT(DISTINCT r.rental_id) AS rentals
+  FROM r JOIN renter re ON re.customer_id = r.customer_id
+  JOIN inventory i ON i.inventory_id = r.inventory_id
+  JOIN film f ON f.film_id = i.film_id
+  JOIN fc ON fc.film_id = f.film_id
+  JOIN category c ON c.category_id = fc.category_id
+  {where}
+  GROUP BY re.city, c.name)"""
+
+TOP_CATEGORY_BY_CITY_HOURS_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _CITY_CATEGORY_MICROS.replace(
+    "{where}", "WHERE re.city LIKE 'A%' OR re.city LIKE '%-%'") + """,
+ranked AS (SELECT *, DENSE_RANK() OVER (PARTITION BY city ORDER BY micros DESC NULLS FIRST) AS rk FROM t)
+SELECT city, category_name, CAST(micros / 3600000000.0 AS DOUBLE) AS category_rental_hours
+FROM ranked WHERE rk = 1
+ORDER BY city
+"""
+
+CATEGORY_HOURS_BY_CITY_SQL = """
+WITH """ + _DISTINCT_FEEDS + ",\n" + _CITY_CATEGORY_MICROS.replace("{where}", "") + """
+SELECT city, category_name, CAST(micros / 3600000000.0 AS DOUBLE) AS rental_hours, CAST(rentals AS BIGINT) AS rentals
+FROM t
+"""
+
+REVENUE_BY_CITY_SQL = """
+WITH """ + _DISTINCT_FEEDS + """,
+t AS (SELECT re.city, SUM(p.amount) AS money_spent, COUNT(*) AS payments
+      FROM p JOIN renter re ON re.customer_id = p.customer_id GROUP BY re.city)
+SELECT city, CAST(money_spent AS DECIMAL(15, 2)) AS money_spent, CAST(payments AS BIGINT) AS payments,
+       CAST(DENSE_RANK() OVER (ORDER BY money_spent DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM t
+"""
+
+RENTER_ACTIVITY_SQL = """
+WITH """ + _DISTINCT_FEEDS + """
+SELECT re.customer_id,
+       CAST((SELECT COUNT(*) FROM r WHERE r.customer_id = re.customer_id) AS BIGINT) AS rentals,
+       CAST((SELECT COUNT(DISTINCT i.film_id) FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+             WHERE r.customer_id = re.customer_id) AS BIGINT) AS films,
+       (SELECT MIN(rental_date) FROM r WHERE r.customer_id = re.customer_id) AS first_rental,
+       (SELECT MAX(rental_date) FROM r WHERE r.customer_id = re.customer_id) AS last_rental,
+       CAST((SELECT SUM(amount) FROM p WHERE p.customer_id = re.customer_id) AS DECIMAL(15, 2)) AS total_paid
+FROM renter re
+"""
+
+TOP_RENTERS_BY_SPEND_SQL = """
+WITH """ + _DISTINCT_FEEDS + """,
+t AS (SELECT re.customer_id, re.first_name, re.last_name, SUM(p.amount) AS total_paid
+      FROM renter re JOIN p ON p.customer_id = re.customer_id WHERE p.amount IS NOT NULL
+      GROUP BY re.customer_id, re.first_name, re.last_name),
+ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY total_paid DESC) AS rk FROM t)
+SELECT customer_id, first_name, last_name, CAST(total_paid AS DECIMAL(15, 2)) AS total_paid,
+       CAST(rk AS BIGINT) AS spend_rank
+FROM ranked WHERE rk <= 10
+"""
+
+STORE_MONTHLY_RENTALS_SQL = """
+WITH """ + _DISTINCT_FEEDS + """
+SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS rentals,
+       CAST(COUNT(DISTINCT r.customer_id) AS BIGINT) AS renters,
+       CAST(COUNT(*) FILTER (WHERE r.return_date IS NULL) AS BIGINT) AS unreturned
+FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2
+"""
+
+FILM_STOCK_GAPS_SQL = """
+WITH counts AS (""" + FILM_RENTAL_COUNTS_SQL + """),
+g AS (SELECT *, CASE WHEN copies > 0 THEN CAST(rentals AS DOUBLE) / copies END AS rentals_per_copy FROM counts),
+ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY rentals_per_copy DESC NULLS LAST) AS rk FROM g)
+SELECT film_id, title, copies, rentals, rentals_per_copy, CAST(rk AS BIGINT) AS gap_rank FROM ranked WHERE rk <= 20
+"""
+
+RENTAL_HOURS_SQL = """
+SELECT DISTINCT rental_id, CAST((epoch_us(return_date) - epoch_us(rental_date)) / 3600000000.0 AS DOUBLE) AS hours
+FROM rental
+"""
+
+RENTAL_DEDUP_SQL = """
+SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update FROM rental
+"""
+
+PAYMENT_DEDUP_SQL = """
+SELECT DISTINCT payment_id, customer_id, staff_id, rental_id, amount, payment_date FROM payment
+"""
