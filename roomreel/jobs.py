@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomreel.functions.dates import resolve_as_of
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
-from roomreel.plans import housing, quality, rental
-from roomreel.sources.tables import Tables
+from roomreel.plans import housing, intake, quality, rental
+from roomreel.session import new_work_dir
+from roomreel.sinks.housing_store import HousingStore
+from roomreel.sources.tables import Tables, create_tables
 
 RENTAL_COLS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 
@@ -238,3 +240,78 @@ def renter_active_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def renter_rental_share(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     return quality.renter_rental_share(_t(spark, tables_dir).get("rental"), min_share)
+
+
+# Housing intake ----------------------------------------------------------------------
+
+def _intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir).get("intake_records", ["source_file", "entry_no", "kind", "payload"])
+
+
+def validate_room_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.validate_room_records(_intake(spark, tables_dir))
+
+
+def validate_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.validate_student_records(_intake(spark, tables_dir))
+
+
+def intake_unreadable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.intake_unreadable_files(_intake(spark, tables_dir))
+
+
+def intake_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.intake_constraint_violations(_intake(spark, tables_dir))
+
+
+def intake_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intake.intake_duplicate_ids(_intake(spark, tables_dir))
+
+
+def intake_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return intake.intake_inserts(_intake(spark, tables_dir), t.get("rooms"), t.get("students"))
+
+
+def intake_unknown_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return intake.intake_unknown_rooms(_intake(spark, tables_dir), t.get("rooms"), t.get("students"))
+
+
+def seeded_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> HousingStore:
+    """A housing store holding the stored tables of ``tables_dir`` (created once, then reused)."""
+    t = _t(spark, tables_dir)
+    store = HousingStore(spark, store_root or new_work_dir(spark, "housing_store"))
+    store.create(t.get("rooms", ["id", "name"]), t.get("students", ["id", "name", "birthday", "sex", "room"]))
+    return store
+
+
+def intake_rejects(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the intake and return the quarantine table it wrote."""
+    store = seeded_store(spark, tables_dir, store_root)
+    intake.load_into(store, _intake(spark, tables_dir))
+    return store.quarantine()
+
+
+def housing_load(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                 files_limit: int | None = None) -> DataFrame:
+    """Load every intake file into a store seeded with the stored tables; return per-file outcomes."""
+    store = seeded_store(spark, tables_dir, store_root)
+    return intake.housing_load(store, _intake(spark, tables_dir), files_limit)
+
+
+def rooms_after_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    store = seeded_store(spark, tables_dir, store_root)
+    intake.load_into(store, _intake(spark, tables_dir))
+    return store.rooms()
+
+
+def students_after_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    store = seeded_store(spark, tables_dir, store_root)
+    intake.load_into(store, _intake(spark, tables_dir))
+    return store.students()
+
+
+def create_housing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ensure ``rooms`` and ``students`` exist in ``tables_dir``; report their row counts."""
+    return create_tables(spark, tables_dir)

@@ -44,9 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor). Only a local-mode session without the setting gets a private folder,
     which is then registered as the session's checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
@@ -54,8 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="roomreel-checkpoint-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOMS_SCHEMA = T.StructType([
@@ -88,3 +89,19 @@ class Tables:
         """Expose the tables as temporary views for SQL callers."""
         for name in names:
             read_table(self.spark, self.tables_dir, name).createOrReplaceTempView(name)
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create ``rooms`` and ``students`` in ``tables_dir`` when absent; leave existing ones untouched.
+
+    Returns one row per table with its row count after the step (0 for a table just created).
+    """
+    from roomreel.sinks.housing_store import path_exists
+    counts = []
+    for name, schema in (("rooms", ROOMS_SCHEMA), ("students", STUDENTS_SCHEMA)):
+        path = table_path(tables_dir, name)
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        counts.append(spark.read.parquet(path).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").cast("long").alias("row_count")))
+    return counts[0].unionByName(counts[1])

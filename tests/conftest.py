@@ -29,11 +29,8 @@ def dataset_dirs() -> list[str]:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="roomreel-test-checkpoint-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    folder = tempfile.mkdtemp(prefix="roomreel-test-checkpoint-")
+    session = build_session("local[8]", shuffle_partitions=8, extra_conf={"spark.checkpoint.dir": folder})
     yield session
 
 
