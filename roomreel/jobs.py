@@ -12,11 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomreel.functions.dates import resolve_as_of
+from roomreel.functions.values import json_value, xml_value
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
-from roomreel.plans import housing, intake, quality, rental
+from roomreel.plans import batch, housing, intake, quality, rental
 from roomreel.session import new_work_dir
+from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
 from roomreel.sources.tables import Tables, create_tables
 
@@ -315,3 +318,77 @@ def students_after_load(spark: SparkSession, tables_dir: str, store_root: str |
 def create_housing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ensure ``rooms`` and ``students`` exist in ``tables_dir``; report their row counts."""
     return create_tables(spark, tables_dir)
+
+
+# Exports and report batches --------------------------------------------------------
+
+def export_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export room occupancy as JSON documents and return the rows parsed back from them."""
+    result = room_occupancy(spark, tables_dir)
+    path = path or new_work_dir(spark, "export_json") + "/room_occupancy.json"
+    export.export_json(result, path)
+    return export.read_json_documents(spark, path, result.schema)
+
+
+def export_xml(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export room occupancy as XML documents and return the items read back as text."""
+    result = room_occupancy(spark, tables_dir)
+    path = path or new_work_dir(spark, "export_xml") + "/room_occupancy.xml"
+    export.export_xml(result, path)
+    return export.read_xml_documents(spark, path, result.columns)
+
+
+def json_value_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment values as the JSON export writes them."""
+    p = _t(spark, tables_dir).get("payment", ["payment_id", "amount", "payment_date"])
+    fields = {f.name: f.dataType for f in p.schema.fields}
+    return p.select("payment_id", json_value(F.col("amount"), fields["amount"]).alias("amount_json"),
+                    json_value(F.col("payment_date"), fields["payment_date"]).alias("payment_date_json"))
+
+
+def xml_value_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment values as the XML export writes them."""
+    p = _t(spark, tables_dir).get("payment", ["payment_id", "amount", "payment_date"])
+    fields = {f.name: f.dataType for f in p.schema.fields}
+    return p.select("payment_id", xml_value(F.col("amount"), fields["amount"]).alias("amount_text"),
+                    xml_value(F.col("payment_date"), fields["payment_date"]).alias("payment_date_text"))
+
+
+def housing_report_batch(spark: SparkSession, tables_dir: str, fmt: str = "json", output: str | None = None,
+                         as_of: dt.date | str | None = None) -> DataFrame:
+    """Export the four housing reports to ``<output>/<name>.<fmt>``; one status row per report."""
+    t = _t(spark, tables_dir)
+    output = output or new_work_dir(spark, "housing_reports")
+    reports = batch.housing_reports(t.get("rooms"), t.get("students"), resolve_as_of(spark, as_of))
+    return batch.run_reports(spark, reports, fmt, output)
+
+
+def rental_report_batch(spark: SparkSession, tables_dir: str, fmt: str = "json",
+                        output: str | None = None) -> DataFrame:
+    """Export the seven rental reports to ``<output>/<name>.<fmt>``; one status row per report."""
+    output = output or new_work_dir(spark, "rental_reports")
+    return batch.run_reports(spark, batch.rental_reports(_t(spark, tables_dir)), fmt, output)
+
+
+def housing_run(spark: SparkSession, tables_dir: str, fmt: str = "json", output: str | None = None,
+                as_of: dt.date | str | None = None, store_root: str | None = None) -> DataFrame:
+    """Load the intake files, then export the four housing reports over the loaded tables."""
+    work = new_work_dir(spark, "housing_run")
+    store = seeded_store(spark, tables_dir, store_root or f"{work}/store")
+    intake.load_into(store, _intake(spark, tables_dir))
+    reports = batch.housing_reports(store.rooms(), store.students(), resolve_as_of(spark, as_of))
+    return batch.run_reports(spark, reports, fmt, output or f"{work}/reports")
+
+
+DEFAULT_SQL = """
+SELECT r.id, r.name, COUNT(s.id) AS students, COUNT_IF(s.sex = :sex) AS students_of_sex
+FROM rooms r LEFT JOIN students s ON s.room = r.id
+GROUP BY r.id, r.name
+"""
+
+
+def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL,
+              params: dict | None = None) -> DataFrame:
+    """Run a caller's SELECT over the stored tables (registered as views) with bound parameters."""
+    batch.register_tables(spark, tables_dir)
+    return batch.sql_query(spark, query, params if params is not None else {"sex": "F"})
