@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roomreel.functions.dates import resolve_as_of
 from roomreel.functions.values import json_value, xml_value
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
-from roomreel.plans import batch, housing, intake, quality, rental
+from roomreel.plans import approx, batch, housing, intake, model, quality, rental
 from roomreel.session import new_work_dir
 from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
@@ -392,3 +392,31 @@ def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL,
     """Run a caller's SELECT over the stored tables (registered as views) with bound parameters."""
     batch.register_tables(spark, tables_dir)
     return batch.sql_query(spark, query, params if params is not None else {"sex": "F"})
+
+
+# Approximate statistics and the inactivity model ------------------------------------
+
+def _attribution_inputs(t: Tables):
+    return (t.get("rental"), t.get("inventory"), t.get("film"), t.get("film_category"), t.get("category"))
+
+
+def approx_distinct_renters_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_renters_by_category(*_attribution_inputs(_t(spark, tables_dir)))
+
+
+def approx_rental_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rental_hours_quantiles(*_attribution_inputs(_t(spark, tables_dir)))
+
+
+def approx_top_films(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return approx.approx_top_films(t.get("rental"), t.get("inventory"), min_share)
+
+
+def approx_monthly_active_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_renters(_t(spark, tables_dir).get("rental"))
+
+
+def inactive_renter_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return model.inactive_renter_model(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
