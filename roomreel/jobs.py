@@ -420,3 +420,13 @@ def approx_monthly_active_renters(spark: SparkSession, tables_dir: str) -> DataF
 def inactive_renter_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return model.inactive_renter_model(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
+
+
+def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rental.overdue_rentals(t.get("rental"), t.get("inventory"), t.get("film"))
+
+
+def film_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rental.film_payback(t.get("film"), t.get("inventory"), t.get("rental"), t.get("payment"))

@@ -537,3 +537,61 @@ SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date,
 PAYMENT_DEDUP_SQL = """
 SELECT DISTINCT payment_id, customer_id, staff_id, rental_id, amount, payment_date FROM payment
 """
+
+
+def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Returned rentals kept longer than their film's rental duration, with the days overdue."""
+    rentals = distinct_rentals(rental).where(F.col("return_date").isNotNull()).select(
+        "rental_id", "inventory_id", "customer_id", "rental_date", "return_date")
+    with_film = (
+        rentals.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(film.select("film_id", "rental_duration"), "film_id")
+    )
+    due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
+    return with_film.where(F.col("return_date") > due).select(
+        "rental_id", "film_id", "store_id", "customer_id", "rental_date", "return_date", "rental_duration",
+        (F.timestamp_diff("MICROSECOND", due, F.col("return_date")).cast("double") / F.lit(86_400_000_000.0))
+        .alias("days_overdue"))
+
+
+def film_payback(film: DataFrame, inventory: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per film: copies, their replacement cost, payments taken for them, and revenue over stock cost."""
+    revenue = payment_totals_by_film(
+        distinct_payments(payment), distinct_rentals(rental).select("rental_id", "inventory_id"), inventory)
+    copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    joined = film.select("film_id", "title", "replacement_cost").join(copies, "film_id", "left").join(
+        revenue, "film_id", "left")
+    stock_cost = (F.coalesce(F.col("copies"), F.lit(0)) * F.col("replacement_cost")).cast(MONEY)
+    return joined.select(
+        "film_id", "title",
+        F.coalesce(F.col("copies"), F.lit(0)).cast("long").alias("copies"),
+        stock_cost.alias("stock_cost"),
+        F.col("amount").cast(MONEY).alias("revenue"),
+        F.when(stock_cost > 0, F.col("amount").cast("double") / stock_cost.cast("double")).alias("payback_ratio"),
+    )
+
+
+OVERDUE_RENTALS_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, customer_id, rental_date, return_date FROM rental
+           WHERE return_date IS NOT NULL)
+SELECT r.rental_id, i.film_id, i.store_id, r.customer_id, r.rental_date, r.return_date, f.rental_duration,
+       CAST((epoch_us(r.return_date) - epoch_us(r.rental_date + f.rental_duration * INTERVAL 1 DAY))
+            / 86400000000.0 AS DOUBLE) AS days_overdue
+FROM r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+WHERE r.return_date > r.rental_date + f.rental_duration * INTERVAL 1 DAY
+"""
+
+FILM_PAYBACK_SQL = """
+WITH """ + _DISTINCT_FEEDS + """,
+rev AS (SELECT i.film_id, SUM(p.amount) AS revenue
+        FROM p JOIN (SELECT DISTINCT rental_id, inventory_id FROM r) rr ON rr.rental_id = p.rental_id
+        JOIN inventory i ON i.inventory_id = rr.inventory_id GROUP BY i.film_id),
+cp AS (SELECT film_id, COUNT(*) AS copies FROM inventory GROUP BY film_id)
+SELECT f.film_id, f.title, CAST(COALESCE(cp.copies, 0) AS BIGINT) AS copies,
+       CAST(COALESCE(cp.copies, 0) * f.replacement_cost AS DECIMAL(15, 2)) AS stock_cost,
+       CAST(rev.revenue AS DECIMAL(15, 2)) AS revenue,
+       CASE WHEN COALESCE(cp.copies, 0) * f.replacement_cost > 0
+            THEN CAST(rev.revenue AS DOUBLE) / CAST(COALESCE(cp.copies, 0) * f.replacement_cost AS DOUBLE) END
+         AS payback_ratio
+FROM film f LEFT JOIN cp ON cp.film_id = f.film_id LEFT JOIN rev ON rev.film_id = f.film_id
+"""

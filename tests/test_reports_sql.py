@@ -39,6 +39,8 @@ CASES = {
     "rental_hours": (jobs.rental_hours, rental.RENTAL_HOURS_SQL),
     "rental_dedup": (jobs.rental_dedup, rental.RENTAL_DEDUP_SQL),
     "payment_dedup": (jobs.payment_dedup, rental.PAYMENT_DEDUP_SQL),
+    "overdue_rentals": (jobs.overdue_rentals, rental.OVERDUE_RENTALS_SQL),
+    "film_payback": (jobs.film_payback, rental.FILM_PAYBACK_SQL),
     "reference_integrity_report": (jobs.reference_integrity_report, quality.REFERENCE_INTEGRITY_REPORT_SQL),
     "housing_table_audit": (jobs.housing_table_audit, quality.HOUSING_TABLE_AUDIT_SQL),
     "late_rental_arrivals": (jobs.late_rental_arrivals, quality.LATE_RENTAL_ARRIVALS_SQL),
