@@ -8,10 +8,10 @@ join the rank back to the rows:
   ``TakeOrderedAndProject`` (per-partition top-n, then a merge of at most
   ``n x partitions`` values), and the rank table it produces has at most ``n`` rows, so
   broadcasting it is safe at any scale.
-* ``dense_rank`` ranks all distinct values. They are range-partitioned and sorted, each
-  value's position is its index inside its partition plus the number of values held by
-  earlier partitions (a table with one row per partition), so no single task sees more
-  than one range of values.
+* ``dense_rank`` ranks all distinct values. A value set of checked, bounded size is ranked
+  by one window; a larger one is range-partitioned and sorted, each value's position being
+  its index inside its partition plus the number of values held by earlier partitions (a
+  table with one row per partition), so no single task sees more than one range of values.
 
 NULL is one value, placed first or last as asked, and the join back uses null-safe
 equality so NULL metrics keep their rank.
@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomreel.session import checkpoint_root
+
 _VALUE = "_rank_value"
 
 
@@ -48,14 +50,26 @@ def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", d
     return _join_back(df, metric, ranked, rank_col, "inner", broadcast_ranks=True)
 
 
+SINGLE_TASK_VALUES = 1_000_000
+
+
 def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: bool = True,
-               nulls_first: bool = False, partitions: int | None = None) -> DataFrame:
-    """Every row of ``df`` with the dense rank of its ``metric`` over the whole DataFrame."""
+               nulls_first: bool = False, partitions: int | None = None,
+               single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+    """Every row of ``df`` with the dense rank of its ``metric`` over the whole DataFrame.
+
+    The distinct values are counted first. Up to ``single_task_values`` of them are ranked by
+    one window (a bounded amount of work for one task); beyond that they are ranked by range
+    partitioning, so the work spreads over ``partitions`` tasks.
+    """
     spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(F.col(_VALUE), descending, nulls_first)
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
+    if values.limit(single_task_values + 1).count() <= single_task_values:
+        ranked = values.withColumn(rank_col, F.dense_rank().over(Window.orderBy(order)).cast("long"))
+        return _join_back(df, metric, ranked, rank_col, "left", broadcast_ranks=False)
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     positioned = (
         values.repartitionByRange(partitions, order)
         .sortWithinPartitions(order)
@@ -64,7 +78,6 @@ def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: b
     )
     # Positions must agree between the per-partition counts and the rows they offset, so
     # the ranked value set is materialised once in the shared checkpoint folder.
-    from roomreel.session import checkpoint_root
     checkpoint_root(spark)
     positioned = positioned.checkpoint(eager=True)
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

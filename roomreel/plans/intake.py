@@ -16,22 +16,38 @@ from pyspark.sql import functions as F
 
 from roomreel.operators import load_plan as lp
 from roomreel.operators import validate as v
+from roomreel.session import checkpoint_root
 from roomreel.sinks.housing_store import HousingStore
 
 
+def typed_intake_records(records: DataFrame) -> DataFrame:
+    """Every intake row parsed and typed once, materialised in the shared checkpoint folder.
+
+    Filters on the typed columns (accepted, rejected) would otherwise be pushed below the
+    projection and parse every payload again for each rule they test.
+    """
+    checkpoint_root(records.sparkSession)
+    return lp.typed_records(records).checkpoint(eager=True)
+
+
 def validate_room_records(records: DataFrame) -> DataFrame:
     """Accepted room records: ``source_file, entry_no, id, name``."""
-    return v.accepted_rooms(v.parse_payloads(records))
+    typed = typed_intake_records(records.where(F.col("kind") == "room"))
+    return typed.where(F.col("is_object") & F.col("reason").isNull()).select("source_file", "entry_no", "id", "name")
 
 
 def validate_student_records(records: DataFrame) -> DataFrame:
     """Accepted student records: ``source_file, entry_no, id, name, birthday, sex, room``."""
-    return v.accepted_students(v.parse_payloads(records))
+    typed = typed_intake_records(records.where(F.col("kind") == "student"))
+    return typed.where(F.col("is_object") & F.col("reason").isNull()).select(
+        "source_file", "entry_no", "id", "name", "birthday", "sex", "room")
 
 
 def intake_rejects(records: DataFrame) -> DataFrame:
     """Object records failing type validation: ``source_file, entry_no, kind, payload, reason``."""
-    return v.rejected_records(v.parse_payloads(records))
+    typed = typed_intake_records(records)
+    return typed.where(F.col("is_object") & F.col("reason").isNotNull()).select(
+        "source_file", "entry_no", "kind", "payload", "reason")
 
 
 def intake_unreadable_files(records: DataFrame) -> DataFrame:
@@ -40,8 +56,7 @@ def intake_unreadable_files(records: DataFrame) -> DataFrame:
 
 
 def _accepted(records: DataFrame) -> DataFrame:
-    typed = lp.typed_records(records)
-    return typed.where(F.col("is_object") & F.col("reason").isNull())
+    return typed_intake_records(records).where(F.col("is_object") & F.col("reason").isNull())
 
 
 def intake_constraint_violations(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ span of activity, unreturned rentals, mean rental hours, payments and total paid
 grouped aggregations that collapse a hot account map-side. Renters flagged 0 (inactive) or
 1 (active) are split into training and held-out rows by a hash of their id, a Spark ML
 pipeline (assembler, scaler, class-weighted logistic regression) is fitted on the training
-rows, and every renter is scored. Renters with any other flag are scored but never trained on.
+rows, and every renter is scored with the fitted weights as a Column expression. Renters with any other flag are scored but never trained on.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +77,16 @@ def inactive_renter_model(renter: DataFrame, rental: DataFrame, inventory: DataF
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(weighted)
-    scored = model.transform(labelled)
-    return scored.select(
+    fitted = pipeline.fit(weighted)
+    scaler, logistic = fitted.stages[1], fitted.stages[2]
+    # Score with plain Column arithmetic: the fitted weights applied to the scaled features.
+    margin = F.lit(float(logistic.intercept))
+    for name, std, weight in zip(FEATURES, scaler.std.toArray(), logistic.coefficients.toArray()):
+        if std > 0:
+            margin = margin + F.col(name) * F.lit(float(weight) / float(std))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return labelled.select(
         "customer_id", "active", "split",
-        vector_to_array("probability")[1].alias("probability_inactive"),
-        (F.col("prediction") == 1.0).alias("predicted_inactive"),
+        probability.alias("probability_inactive"),
+        (probability > F.lit(0.5)).alias("predicted_inactive"),
     )

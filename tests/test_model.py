@@ -39,3 +39,42 @@ def test_every_renter_scored_and_held_out_kept_apart(spark):
     held = [r for r in scored if r.split == "held_out"]
     assert held and all(r.active in (0, 1) for r in held)
     assert all(r.split == "unlabelled" for r in scored if r.active not in (0, 1))
+
+
+def test_scores_follow_the_fitted_weights(spark):
+    import math
+
+    import numpy as np
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.sql import functions as F
+
+    from roomreel.plans import model as m
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t = Tables(spark, d)
+    feats = m.renter_features(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
+    labelled = feats.where(F.col("active").isin(0, 1)).withColumn(
+        "label", F.when(F.col("active") == 0, 1.0).otherwise(0.0))
+    train = labelled.where(F.pmod(F.xxhash64("customer_id"), F.lit(100)) >= m.HELD_OUT_PERCENT)
+    positives = train.agg(F.avg("label")).first()[0]
+    train = train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - positives).otherwise(positives))
+    fitted = Pipeline(stages=[
+        VectorAssembler(inputCols=m.FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01),
+    ]).fit(train)
+    std = fitted.stages[1].std.toArray()
+    w = fitted.stages[2].coefficients.toArray()
+    b = fitted.stages[2].intercept
+    rows = labelled.select("customer_id", *m.FEATURES).collect()
+    want = {}
+    for r in rows:
+        x = np.array([r[f] for f in m.FEATURES], dtype=float)
+        z = b + float(np.sum(np.where(std > 0, x / np.where(std > 0, std, 1.0), 0.0) * w))
+        want[r.customer_id] = 1.0 / (1.0 + math.exp(-z))
+    got = {r.customer_id: r.probability_inactive for r in jobs.inactive_renter_model(spark, d).collect()
+           if r.customer_id in want}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - v) < 1e-9 for k, v in want.items())
