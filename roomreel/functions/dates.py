@@ -33,10 +33,26 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(as_of))
 
 
+def micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight of a wall-clock timestamp, read from its fields."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, independent of any time zone.
+
+    ``timestampdiff`` on ``timestamp_ntz`` values follows the session time zone across
+    daylight-saving changes; counting calendar days and the time of day does not.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(MICROS_PER_DAY) + micros_of_day(ts)
+
+
 def _day_key(ts: Column) -> Column:
     """Position within the calendar year as one comparable number: MMDD then microseconds of day."""
-    micros_of_day = F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
-    return (F.month(ts) * 100 + F.dayofmonth(ts)).cast("long") * F.lit(MICROS_PER_DAY) + micros_of_day
+    return (F.month(ts) * 100 + F.dayofmonth(ts)).cast("long") * F.lit(MICROS_PER_DAY) + micros_of_day(ts)
 
 
 def age_years(birthday: Column | str, as_of: dt.date) -> Column:
@@ -47,7 +63,7 @@ def age_years(birthday: Column | str, as_of: dt.date) -> Column:
     negative ages truncated toward zero. NULL stays NULL.
     """
     bd = F.col(birthday) if isinstance(birthday, str) else birthday
-    ref = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+    ref = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
     year_gap = (F.year(ref) - F.year(bd)).cast("long")
     bd_key, ref_key = _day_key(bd), _day_key(ref)
     past = year_gap - F.when(bd_key > ref_key, 1).otherwise(0)
@@ -59,7 +75,7 @@ def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Exact microseconds from ``start`` to ``end`` (negative if ``end`` is earlier); NULL if either is NULL."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    return wall_clock_micros(e) - wall_clock_micros(s)
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Wall-clock bucket labels that sort in time order without consulting a time zone.
+BUCKET_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd HH", "minute": "yyyy-MM-dd HH:mm"}
+
+
 def running_max_before(df: DataFrame, value: str, order_by: list[str], arrival_time: str,
                        out: str = "max_before", bucket: str = "hour") -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_by`` order.
@@ -21,7 +25,7 @@ def running_max_before(df: DataFrame, value: str, order_by: list[str], arrival_t
     ``order_by`` must start with ``arrival_time``. Rows equal in every ``order_by`` column
     are taken in an arbitrary but consistent order. The first row gets NULL.
     """
-    keyed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(arrival_time)))
+    keyed = df.withColumn("_bucket", F.date_format(F.col(arrival_time), BUCKET_FORMATS[bucket]))
     per_bucket = keyed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = per_bucket.select(
         "_bucket",

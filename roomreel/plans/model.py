@@ -16,7 +16,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomreel.functions.dates import elapsed_hours
+from roomreel.functions.dates import MICROS_PER_DAY, elapsed_hours, elapsed_micros
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
 
 FEATURES = ["rentals", "films", "days_since_last", "active_days", "unreturned", "mean_hours", "payments",
@@ -51,9 +51,11 @@ def renter_features(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
         "customer_id", "active",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
           for c in ("rentals", "films", "unreturned", "mean_hours", "payments", "total_paid")],
-        F.coalesce(F.timestamp_diff("DAY", F.col("last_rental"), horizon).cast("double"), F.lit(-1.0))
+        F.coalesce(F.floor(elapsed_micros(F.col("last_rental"), horizon) / MICROS_PER_DAY).cast("double"),
+                   F.lit(-1.0))
         .alias("days_since_last"),
-        F.coalesce(F.timestamp_diff("DAY", F.col("first_rental"), F.col("last_rental")).cast("double"), F.lit(0.0))
+        F.coalesce(F.floor(elapsed_micros("first_rental", "last_rental") / MICROS_PER_DAY).cast("double"),
+                   F.lit(0.0))
         .alias("active_days"),
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomreel.functions.dates import micros_to_hours, month_start
+from roomreel.functions.dates import elapsed_micros, micros_to_hours, month_start
 from roomreel.operators.attribution import (
     film_category_names,
     film_rental_totals,
@@ -550,7 +550,7 @@ def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) ->
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     return with_film.where(F.col("return_date") > due).select(
         "rental_id", "film_id", "store_id", "customer_id", "rental_date", "return_date", "rental_duration",
-        (F.timestamp_diff("MICROSECOND", due, F.col("return_date")).cast("double") / F.lit(86_400_000_000.0))
+        (elapsed_micros(due, F.col("return_date")).cast("double") / F.lit(86_400_000_000.0))
         .alias("days_overdue"))
 
 
