@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.operators.validate import parse_payloads, typed_intake
-from roomreel.session import checkpoint_root
+from roomreel.session import materialize, spread
 
 INT_MIN, INT_MAX = -2_147_483_648, 2_147_483_647
 NAME_LIMIT = 255
@@ -61,7 +61,7 @@ def typed_records(records: DataFrame) -> DataFrame:
 
     Payloads are parsed once; both record kinds are typed in the same projection.
     """
-    return typed_intake(parse_payloads(records))
+    return typed_intake(parse_payloads(spread(records)))
 
 
 def constraint_violations(accepted: DataFrame) -> DataFrame:
@@ -99,9 +99,7 @@ def _earliest_loading(candidates: DataFrame, failed: DataFrame) -> DataFrame:
 def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame,
               max_rounds: int = 1000) -> LoadPlan:
     """Decide the outcome of loading ``records`` into tables currently holding the stored rows."""
-    spark = records.sparkSession
-    checkpoint_root(spark)
-    typed = typed_records(records).checkpoint(eager=True)
+    typed = materialize(typed_records(records), "typed_intake")
     accepted = typed.where(F.col("is_object") & F.col("reason").isNull())
 
     files = typed.groupBy("source_file").agg(
@@ -112,10 +110,7 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
         F.count_if(F.col("is_object") & F.col("reason").isNull()).alias("records_valid"),
     )
     broken = constraint_violations(accepted).select("source_file").distinct()
-    intrinsic = (
-        files.where(F.col("not_objects") > 0).select("source_file").unionByName(broken).distinct()
-        .checkpoint(eager=True)
-    )
+    intrinsic = files.where(F.col("not_objects") > 0).select("source_file").unionByName(broken).distinct()
 
     candidates = _first_per_file(accepted)
     room_cands = candidates.where(F.col("kind") == "room").join(
@@ -124,12 +119,10 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
         stored_students.select("id"), "id", "left_anti")
 
     first_room = _earliest_loading(room_cands, intrinsic)
-    room_inserts = (
+    room_inserts = materialize(
         room_cands.join(first_room, "id")
         .where(F.col("source_file") == F.col("first_ok"))
-        .select("source_file", "entry_no", "id", "name")
-        .checkpoint(eager=True)
-    )
+        .select("source_file", "entry_no", "id", "name"), "room_inserts")
 
     known_rooms = stored_rooms.select("id").unionByName(room_inserts.select("id")).distinct()
     bad = student_cands.where(F.col("room").isNotNull()).join(
@@ -141,7 +134,7 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
         first = _earliest_loading(student_cands, failed)
         live_bad = bad.join(first, "id", "left").where(
             F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("source_file")))
-        grown = intrinsic.unionByName(live_bad.select("source_file")).distinct().checkpoint(eager=True)
+        grown = materialize(intrinsic.unionByName(live_bad.select("source_file")).distinct(), "failed_files")
         grown_size = grown.count()
         if grown_size == size or rounds >= max_rounds:
             failed = grown
@@ -149,12 +142,10 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
         failed, size = grown, grown_size
 
     first_student = _earliest_loading(student_cands, failed)
-    student_inserts = (
+    student_inserts = materialize(
         student_cands.join(first_student, "id")
         .where(F.col("source_file") == F.col("first_ok"))
-        .select("source_file", "entry_no", *STUDENT_FIELDS)
-        .checkpoint(eager=True)
-    )
+        .select("source_file", "entry_no", *STUDENT_FIELDS), "student_inserts")
     unknown_rooms = (
         bad.join(first_student, "id", "left")
         .where(F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("source_file")))

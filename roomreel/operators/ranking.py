@@ -14,7 +14,9 @@ join the rank back to the rows:
   table with one row per partition), so no single task sees more than one range of values.
 
 NULL is one value, placed first or last as asked, and the join back uses null-safe
-equality so NULL metrics keep their rank.
+equality so NULL metrics keep their rank. The ranked rows are written once to the shared
+checkpoint folder first, so the value ranking and the join back share one computation of
+the (usually expensive) aggregate instead of running it twice.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomreel.session import checkpoint_root
+from roomreel.session import materialize
 
 _VALUE = "_rank_value"
 
@@ -43,6 +45,7 @@ def _join_back(df: DataFrame, metric: str, ranks: DataFrame, rank_col: str, how:
 def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", descending: bool = True,
                    nulls_first: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``metric`` is among its ``n`` best distinct values, with their dense rank."""
+    df = materialize(df, "ranked_groups")
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
     best = values.orderBy(_order(F.col(_VALUE), descending, nulls_first)).limit(n)
     ranked = best.withColumn(
@@ -63,6 +66,7 @@ def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: b
     partitioning, so the work spreads over ``partitions`` tasks.
     """
     spark = df.sparkSession
+    df = materialize(df, "ranked_groups")
     order = _order(F.col(_VALUE), descending, nulls_first)
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
     if values.limit(single_task_values + 1).count() <= single_task_values:
@@ -77,9 +81,8 @@ def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: b
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
     # Positions must agree between the per-partition counts and the rows they offset, so
-    # the ranked value set is materialised once in the shared checkpoint folder.
-    checkpoint_root(spark)
-    positioned = positioned.checkpoint(eager=True)
+    # the ranked value set is written once to the shared checkpoint folder.
+    positioned = materialize(positioned, "ranked_values")
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -98,6 +101,7 @@ def dense_rank_within(df: DataFrame, partition_by: list[str], metric: str, rank_
     costs as many window rows as it has distinct metric values, not as many rows.
     """
     keys = partition_by + [metric]
+    df = materialize(df, "ranked_groups")
     values = df.select(*keys).distinct()
     w = Window.partitionBy(*partition_by).orderBy(_order(F.col(metric), descending, nulls_first))
     ranked = values.withColumn(rank_col, F.dense_rank().over(w).cast("long"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roomreel.operators import load_plan as lp
 from roomreel.operators import validate as v
-from roomreel.session import checkpoint_root
+from roomreel.session import materialize
 from roomreel.sinks.housing_store import HousingStore
 
 
@@ -26,8 +26,7 @@ def typed_intake_records(records: DataFrame) -> DataFrame:
     Filters on the typed columns (accepted, rejected) would otherwise be pushed below the
     projection and parse every payload again for each rule they test.
     """
-    checkpoint_root(records.sparkSession)
-    return lp.typed_records(records).checkpoint(eager=True)
+    return materialize(lp.typed_records(records), "typed_intake")
 
 
 def validate_room_records(records: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ turned into hours only at the end, so equal totals tie exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomreel.functions.dates import elapsed_micros, micros_to_hours, month_start
+from roomreel.functions.dates import elapsed_hours, elapsed_micros, micros_to_hours, month_start
 from roomreel.operators.attribution import (
     film_category_names,
     film_rental_totals,
@@ -183,26 +183,31 @@ def renter_status_by_city(renter: DataFrame) -> DataFrame:
     )
 
 
+def selected_city(city: Column) -> Column:
+    """Cities picked for the hours report: names starting with upper-case ``A`` or containing ``-``."""
+    return city.startswith("A") | city.contains("-")
+
+
 def city_pattern_filter(renter: DataFrame) -> DataFrame:
     """Distinct ``(city_id, city)`` whose name starts with upper-case ``A`` or contains ``-``."""
-    return (
-        renter.select("city_id", "city")
-        .where(F.col("city").startswith("A") | F.col("city").contains("-"))
-        .distinct()
-    )
+    return renter.select("city_id", "city").where(selected_city(F.col("city"))).distinct()
 
 
 def _city_category_micros(renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
                           film_category: DataFrame, category: DataFrame,
-                          cities: DataFrame | None = None) -> DataFrame:
+                          city_filter: Column | None = None) -> DataFrame:
+    """Per (renter city name, category name): exact microseconds rented (weighted) and distinct rentals.
+
+    Rentals are first summed per (renter, film): a hot renter account becomes one row per
+    film before the renter join, so that join cannot be skewed by it.
+    """
     per_customer_film = rental_hours_by_customer_film(distinct_rentals(rental), inventory)
     homes = renter.select("customer_id", "city")
-    if cities is not None:
-        homes = homes.join(cities, "city", "left_semi")
+    if city_filter is not None:
+        homes = homes.where(city_filter)
     names = film_category_names(film, film_category, category)
     return (
         per_customer_film.join(homes, "customer_id")
-        .groupBy("city", "film_id").agg(F.sum("micros").alias("micros"), F.sum("rentals").alias("rentals"))
         .join(names, "film_id")
         .groupBy("city", "category_name")
         .agg(F.sum(F.col("micros") * F.col("weight")).alias("micros"),
@@ -224,8 +229,8 @@ def top_category_by_city_hours(renter: DataFrame, rental: DataFrame, inventory:
     A category whose rentals were never returned totals NULL, and NULL ranks above any
     number; ties compare the exact microsecond totals.
     """
-    cities = city_pattern_filter(renter).select("city").distinct()
-    totals = _city_category_micros(renter, rental, inventory, film, film_category, category, cities)
+    totals = _city_category_micros(renter, rental, inventory, film, film_category, category,
+                                   selected_city(F.col("city")))
     w = Window.partitionBy("city").orderBy(F.col("micros").desc_nulls_first())
     return (
         totals.withColumn("rn", F.dense_rank().over(w))
@@ -312,7 +317,6 @@ def film_stock_gaps(film: DataFrame, inventory: DataFrame, rental: DataFrame, to
 
 def rental_hours(rental: DataFrame) -> DataFrame:
     """Exact fractional hours of each distinct rental (negative if returned early, NULL if never)."""
-    from roomreel.functions.dates import elapsed_hours
     return distinct_rentals(rental).select("rental_id", elapsed_hours("rental_date", "return_date").alias("hours"))
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "roomreel"
 
@@ -69,3 +69,30 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return it read back.
+
+    This cuts the lineage (a lost executor recomputes from the written files, not from the
+    sources) and lets several later branches share one computation. Unlike ``checkpoint()``,
+    which runs the plan once to count and again to write unless the data is cached, it
+    computes the plan exactly once.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"materialized/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work when the input is too coarse.
+
+    A small input file is read as one split, which would leave a single task parsing every
+    record. A large input already has at least one split per slot and is left unchanged, so
+    this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
