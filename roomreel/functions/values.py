@@ -30,10 +30,10 @@ def timestamp_text(col: Column, separator: str) -> Column:
 def python_float_text(col: Column) -> Column:
     """A double as Python's ``repr`` writes it: the shortest digits that read back as the same
     double, plain between 1e-4 and 1e16 and ``d.ddde±XX`` outside."""
-    shortest = F.coalesce(*[
-        F.when(F.format_string(f"%.{k - 1}e", col).cast("double") == col, F.format_string(f"%.{k - 1}e", col))
-        for k in range(1, 18)
-    ])
+    precisions = F.sequence(F.lit(0), F.lit(16))
+    candidates = F.transform(precisions, lambda k: F.call_function(
+        "format_string", F.concat(F.lit("%."), k.cast("string"), F.lit("e")), col))
+    shortest = F.filter(candidates, lambda text: text.cast("double") == col)[0]
     sign = F.when(shortest.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(F.regexp_extract(shortest, r"^-?([0-9.]+)e", 1), r"\.", "")
     digits = F.regexp_replace(digits, r"(?<=.)0+$", "")
@@ -47,7 +47,7 @@ def python_float_text(col: Column) -> Column:
     sci_mantissa = F.when(F.length(digits) == 1, digits).otherwise(
         F.concat(digits.substr(1, 1), F.lit("."), digits.substr(F.lit(2), F.lit(1000))))
     sci = F.concat(sign, sci_mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(exponent).cast("string"), 2, "0"))
+                   F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(exponent).cast("string"))
     converted = (
         F.when(F.isnan(col), F.lit("nan"))
         .when(col == float("inf"), F.lit("inf"))

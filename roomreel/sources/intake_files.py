@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def read_intake_files(spark: SparkSession, path: str, kind: str, relative_to: str | None = None) -> DataFrame:
     """Read every JSON file under ``path`` as intake records of ``kind`` (``room`` or ``student``)."""
     raw = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     )
     name = F.col("file_path")
