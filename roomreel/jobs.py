@@ -354,6 +354,32 @@ def xml_value_text(spark: SparkSession, tables_dir: str) -> DataFrame:
                     xml_value(F.col("payment_date"), fields["payment_date"]).alias("payment_date_text"))
 
 
+# Reference SQL (DuckDB dialect) for the value text rules over the payment table.
+JSON_VALUE_TEXT_SQL = """
+SELECT payment_id, CAST(amount AS DOUBLE) AS amount_json,
+       strftime(payment_date, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN microsecond(payment_date) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(microsecond(payment_date) % 1000000 AS VARCHAR), 6, '0') END
+         AS payment_date_json
+FROM payment
+"""
+
+XML_VALUE_TEXT_SQL = """
+SELECT payment_id, COALESCE(CAST(amount AS VARCHAR), '') AS amount_text,
+       strftime(payment_date, '%Y-%m-%d %H:%M:%S')
+         || CASE WHEN microsecond(payment_date) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(microsecond(payment_date) % 1000000 AS VARCHAR), 6, '0') END
+         AS payment_date_text
+FROM payment
+"""
+
+CREATE_HOUSING_TABLES_SQL = """
+SELECT 'rooms' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM rooms
+UNION ALL
+SELECT 'students', CAST(COUNT(*) AS BIGINT) FROM students
+"""
+
+
 def housing_report_batch(spark: SparkSession, tables_dir: str, fmt: str = "json", output: str | None = None,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """Export the four housing reports to ``<output>/<name>.<fmt>``; one status row per report."""

@@ -114,3 +114,12 @@ def housing_load(store: HousingStore, records: DataFrame, files_limit: int | Non
     """Load pending intake files into ``store``; return the outcome of every file loaded so far."""
     load_into(store, records, files_limit)
     return store.load_log()
+
+
+# Reference SQL (DuckDB dialect) for the checks that plain SQL can state.
+INTAKE_UNREADABLE_FILES_SQL = """
+SELECT source_file, MIN(kind) AS kind, MIN(entry_no) AS first_bad_entry
+FROM intake_records
+WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+GROUP BY source_file
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from roomreel import jobs
-from roomreel.plans import housing, quality, rental
+from roomreel.plans import housing, intake, quality, rental
 from tests.conftest import assert_same_rows, dataset_dirs, duck
 
 AS_OF = dt.date(2024, 2, 29)
@@ -40,6 +40,10 @@ CASES = {
     "rental_dedup": (jobs.rental_dedup, rental.RENTAL_DEDUP_SQL),
     "payment_dedup": (jobs.payment_dedup, rental.PAYMENT_DEDUP_SQL),
     "overdue_rentals": (jobs.overdue_rentals, rental.OVERDUE_RENTALS_SQL),
+    "intake_unreadable_files": (jobs.intake_unreadable_files, intake.INTAKE_UNREADABLE_FILES_SQL),
+    "json_value_text": (jobs.json_value_text, jobs.JSON_VALUE_TEXT_SQL),
+    "xml_value_text": (jobs.xml_value_text, jobs.XML_VALUE_TEXT_SQL),
+    "create_housing_tables": (jobs.create_housing_tables, jobs.CREATE_HOUSING_TABLES_SQL),
     "film_payback": (jobs.film_payback, rental.FILM_PAYBACK_SQL),
     "reference_integrity_report": (jobs.reference_integrity_report, quality.REFERENCE_INTEGRITY_REPORT_SQL),
     "housing_table_audit": (jobs.housing_table_audit, quality.HOUSING_TABLE_AUDIT_SQL),
