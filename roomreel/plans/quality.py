@@ -56,35 +56,48 @@ def reference_integrity_report(tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _audit_rows(table_name: str, df: DataFrame, rules: dict) -> DataFrame:
+def _row_rules(table_name: str, df: DataFrame, rules: dict, extra: dict) -> DataFrame:
+    """One ``(table_name, rule, violations)`` row per rule: row-level rules counted in one pass,
+    plus already-aggregated counts in ``extra``."""
     counts = df.agg(*[F.count_if(cond).cast("long").alias(rule) for rule, cond in rules.items()])
-    stack = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
-    return counts.selectExpr(f"'{table_name}' AS table_name", f"stack({len(rules)}, {stack}) AS (rule, violations)")
+    for rule, single in extra.items():
+        counts = counts.withColumn(rule, single.scalar())
+    names = list(rules) + list(extra)
+    stack = ", ".join(f"'{rule}', `{rule}`" for rule in names)
+    return counts.selectExpr(f"'{table_name}' AS table_name", f"stack({len(names)}, {stack}) AS (rule, violations)")
+
+
+def _duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows whose id occurs more than once, counted from per-id totals (no self-join)."""
+    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long"))
 
 
 def housing_table_audit(rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """One count per (table, rule) of rows breaking the declared keys and column limits."""
-    def common(df: DataFrame) -> DataFrame:
-        dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("_copies"))
-        return df.join(dup, "id", "left")
+    """One count per (table, rule) of rows breaking the declared keys and column limits.
 
-    def key_rules():
+    Every rule is an aggregate: row rules are conditional counts over one scan, duplicate
+    ids come from per-id totals, and unknown rooms from per-room totals joined to the room
+    ids, so a hot room or a heavily repeated id collapses before any join.
+    """
+    def row_rules():
         return {
-            "id_duplicate": F.col("_copies") > 1,
             "id_range": ~F.col("id").between(INT_MIN, INT_MAX),
             "name_null": F.col("name").isNull(),
             "name_length": F.char_length("name") > NAME_LIMIT,
         }
 
-    room_ids = rooms.select(F.col("id").alias("_rid")).where(F.col("_rid").isNotNull()).distinct()
-    student_rows = common(students).join(room_ids, F.col("room") == F.col("_rid"), "left")
-    student_rules = key_rules() | {
+    per_room = students.where(F.col("room").isNotNull()).groupBy("room").agg(F.count(F.lit(1)).alias("n"))
+    room_ids = rooms.select(F.col("id").alias("room")).where(F.col("room").isNotNull()).distinct()
+    unknown = per_room.join(room_ids, "room", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long"))
+    student_rules = row_rules() | {
         "sex_value": F.col("sex").isNotNull() & ~F.col("sex").isin("M", "F"),
         "room_range": ~F.col("room").between(INT_MIN, INT_MAX),
-        "room_unknown": F.col("room").isNotNull() & F.col("_rid").isNull(),
     }
-    return _audit_rows("rooms", common(rooms), key_rules()).unionByName(
-        _audit_rows("students", student_rows, student_rules))
+    room_part = _row_rules("rooms", rooms, row_rules(), {"id_duplicate": _duplicate_rows(rooms)})
+    student_part = _row_rules("students", students, student_rules,
+                              {"id_duplicate": _duplicate_rows(students), "room_unknown": unknown})
+    return room_part.unionByName(student_part)
 
 
 def late_rental_arrivals(rental: DataFrame, allowed_delay_hours: float = 7 * 24) -> DataFrame:

@@ -19,7 +19,6 @@ from roomreel.operators.attribution import (
     film_category_names,
     film_rental_totals,
     payment_totals_by_film,
-    rental_films,
     rental_hours_by_customer_film,
 )
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
@@ -320,13 +319,6 @@ def rental_hours(rental: DataFrame) -> DataFrame:
     return distinct_rentals(rental).select("rental_id", elapsed_hours("rental_date", "return_date").alias("hours"))
 
 
-__all__ = [
-    "films_per_category", "unstocked_films", "film_rental_counts", "most_rented_actors", "actor_rental_ranking",
-    "category_revenue", "top_revenue_category", "category_revenue_ranking", "monthly_revenue_by_category",
-    "top_actors_in_category", "actor_category_appearances", "renter_status_by_city", "city_pattern_filter",
-    "category_hours_by_city", "top_category_by_city_hours", "revenue_by_city", "renter_activity",
-    "top_renters_by_spend", "store_monthly_rentals", "film_stock_gaps", "rental_hours", "rental_films",
-]
 
 
 # Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.

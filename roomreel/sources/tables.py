@@ -69,19 +69,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
 
 @dataclass
 class Tables:
-    """Lazy handles on the stored tables of one tables folder.
-
-    Attribute access reads the table on first use; nothing is scanned until an action runs.
-    """
+    """The stored tables of one tables folder; nothing is scanned until an action runs."""
 
     spark: SparkSession
     tables_dir: str
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "tables_dir"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
-
     def get(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name, columns)
 
