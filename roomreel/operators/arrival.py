@@ -1,11 +1,16 @@
 """Arrival-order scans without a single-partition window.
 
 "The largest value seen so far in arrival order" is a running maximum over one global
-order. A window over the whole table would send every row to one task. Instead rows are
-grouped into arrival buckets (the hour of their arrival time): the maximum of every
-earlier bucket comes from a per-bucket aggregate whose size depends on the time span, not
-on the row count, and the running maximum inside a bucket is an ordinary partitioned
-window. The two combine into the exact global running maximum.
+order. A window over the whole table would send every row to one task, and grouping rows by
+arrival hour would still put a burst of deliveries into one task. Instead the rows are
+range-partitioned on the full arrival order (the sampler splits even a single busy second
+between partitions, because the order includes the row id) and written once; then
+
+* each partition's running maximum is an ordinary window over that partition only, and
+* the maximum of all earlier partitions comes from a table with one row per partition.
+
+Together they give the exact global running maximum with every task holding one balanced
+range of rows.
 """
 
 from __future__ import annotations
@@ -13,29 +18,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Wall-clock bucket labels that sort in time order without consulting a time zone.
-BUCKET_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd HH", "minute": "yyyy-MM-dd HH:mm"}
+from roomreel.session import materialize
 
 
-def running_max_before(df: DataFrame, value: str, order_by: list[str], arrival_time: str,
-                       out: str = "max_before", bucket: str = "hour") -> DataFrame:
+def running_max_before(df: DataFrame, value: str, order_by: list[str], out: str = "max_before",
+                       partitions: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly earlier in ``order_by`` order.
 
-    ``order_by`` must start with ``arrival_time``. Rows equal in every ``order_by`` column
-    are taken in an arbitrary but consistent order. The first row gets NULL.
+    Rows equal in every ``order_by`` column are taken in an arbitrary but consistent order.
+    The first row gets NULL.
     """
-    keyed = df.withColumn("_bucket", F.date_format(F.col(arrival_time), BUCKET_FORMATS[bucket]))
-    per_bucket = keyed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
-    earlier = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [F.col(c).asc_nulls_first() for c in order_by]
+    # The partition of every row must be the same for the per-partition maxima and for the
+    # rows they are joined back to, so the range-partitioned rows are written once.
+    placed = materialize(
+        df.repartitionByRange(partitions, *ordered).withColumn("_part", F.spark_partition_id()), "arrival_ranges")
+    per_part = placed.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    earlier = per_part.select(
+        "_part",
+        F.max("_part_max").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_earlier_max"),
     )
-    inside = Window.partitionBy("_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_part").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_inside_max", F.max(value).over(inside))
-        .join(earlier, "_bucket")
+        placed.withColumn("_inside_max", F.max(value).over(inside))
+        .join(F.broadcast(earlier), "_part", "left")
         .withColumn(out, F.greatest("_earlier_max", "_inside_max"))
-        .drop("_bucket", "_earlier_max", "_inside_max")
+        .drop("_part", "_earlier_max", "_inside_max")
     )

@@ -105,7 +105,7 @@ def late_rental_arrivals(rental: DataFrame, allowed_delay_hours: float = 7 * 24)
     delay_micros = int(allowed_delay_hours * MICROS_PER_HOUR)
     scanned = running_max_before(
         rental.select("rental_id", "rental_date", "last_update"), "rental_date",
-        ["last_update", "rental_id"], "last_update", out="max_before")
+        ["last_update", "rental_id"], out="max_before")
     return (
         scanned.where(F.col("rental_date") < F.timestamp_add("MICROSECOND", F.lit(-delay_micros), F.col("max_before")))
         .select("rental_id", "rental_date", "last_update",
