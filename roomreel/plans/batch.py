@@ -84,9 +84,38 @@ def rental_reports(t: Tables) -> list[tuple[str, Callable]]:
     return list(zip(RENTAL_REPORT_NAMES, builders))
 
 
+# SQL functions for caller SQL: completed years of age and exact elapsed hours, the same
+# rules as ``roomreel.functions.dates`` written in Spark SQL. They are inlined by the
+# optimizer like any expression; no Python runs per row.
+_DAY_KEY = ("((month({t}) * 100 + day({t})) * 86400000000 + hour({t}) * 3600000000"
+            " + CAST(minute({t}) AS BIGINT) * 60000000 + CAST(extract(SECOND FROM {t}) * 1000000 AS BIGINT))")
+_WALL_CLOCK = ("(CAST(datediff(to_date({t}), DATE'1970-01-01') AS BIGINT) * 86400000000 + hour({t}) * 3600000000"
+               " + CAST(minute({t}) AS BIGINT) * 60000000 + CAST(extract(SECOND FROM {t}) * 1000000 AS BIGINT))")
+SQL_FUNCTIONS = [
+    "CREATE OR REPLACE TEMPORARY FUNCTION age_years(birthday TIMESTAMP_NTZ, as_of DATE) RETURNS BIGINT RETURN "
+    "CASE WHEN birthday IS NULL THEN NULL "
+    "WHEN birthday <= CAST(as_of AS TIMESTAMP_NTZ) THEN CAST(year(as_of) - year(birthday) AS BIGINT) - "
+    "CASE WHEN " + _DAY_KEY.format(t="birthday") + " > " + _DAY_KEY.format(t="CAST(as_of AS TIMESTAMP_NTZ)")
+    + " THEN 1 ELSE 0 END "
+    "ELSE CAST(year(as_of) - year(birthday) AS BIGINT) + "
+    "CASE WHEN " + _DAY_KEY.format(t="CAST(as_of AS TIMESTAMP_NTZ)") + " > " + _DAY_KEY.format(t="birthday")
+    + " THEN 1 ELSE 0 END END",
+    "CREATE OR REPLACE TEMPORARY FUNCTION elapsed_hours(start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ) "
+    "RETURNS DOUBLE RETURN CAST(" + _WALL_CLOCK.format(t="end_time") + " - " + _WALL_CLOCK.format(t="start_time")
+    + " AS DOUBLE) / 3600000000.0",
+]
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Define ``age_years(birthday, as_of)`` and ``elapsed_hours(start, end)`` for caller SQL."""
+    for statement in SQL_FUNCTIONS:
+        spark.sql(statement)
+
+
 def register_tables(spark: SparkSession, tables_dir: str, names=HOUSING_TABLES + RENTAL_TABLES) -> None:
-    """Expose the stored tables as temporary views so caller SQL can name them."""
+    """Expose the stored tables as temporary views, and the age and hours functions, to caller SQL."""
     Tables(spark, tables_dir).register_views(names)
+    register_sql_functions(spark)
 
 
 def sql_query(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
