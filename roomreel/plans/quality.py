@@ -35,25 +35,44 @@ REFERENCES = [
 ]
 
 
-def reference_gaps(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                   child_name: str, parent_name: str) -> DataFrame:
-    """One row: how many non-null child values exist, how many match no parent, and how many distinct ones."""
-    values = child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("v")).agg(
-        F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(parent_col).alias("v")).where(F.col("v").isNotNull()).distinct()
-    flagged = values.join(keys.withColumn("found", F.lit(True)), "v", "left")
-    return flagged.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
+def reference_integrity_report(tables) -> DataFrame:
+    """One row per id reference: child rows, those matching no parent row, and distinct such values.
+
+    Each child table is scanned once: its referencing columns are unpivoted into
+    ``(reference, value)`` pairs and counted per value (a hot value collapses in the
+    partial aggregate). Each parent key column is scanned once and tagged with every
+    reference that points at it. One join on ``(reference, value)`` then finds the values
+    with no parent, and one small aggregate gives the counts for all references.
+    """
+    labels = {(c, cc, p, pc): f"{c}.{cc} -> {p}.{pc}" for c, cc, p, pc in REFERENCES}
+    child_parts = []
+    for child in dict.fromkeys(c for c, _, _, _ in REFERENCES):
+        refs = [(r[1], labels[r]) for r in REFERENCES if r[0] == child]
+        cols = sorted({cc for cc, _ in refs})
+        pairs = F.explode(F.array(*[F.struct(F.lit(label).alias("ref"), F.col(cc).alias("value"))
+                                    for cc, label in refs]))
+        child_parts.append(tables.get(child, cols).select(pairs.alias("p")).select("p.ref", "p.value"))
+    children = reduce(DataFrame.unionByName, child_parts).where(F.col("value").isNotNull())
+    counts = children.groupBy("ref", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    parent_parts = []
+    for parent in dict.fromkeys((p, pc) for _, _, p, pc in REFERENCES):
+        refs = [labels[r] for r in REFERENCES if r[2:] == parent]
+        keys = tables.get(parent[0], [parent[1]]).select(F.col(parent[1]).alias("value")).where(
+            F.col("value").isNotNull()).distinct()
+        parent_parts.append(keys.select(F.explode(F.array(*[F.lit(x) for x in refs])).alias("ref"), "value"))
+    parents = reduce(DataFrame.unionByName, parent_parts).withColumn("found", F.lit(True))
+
+    per_ref = counts.join(parents, ["ref", "value"], "left").groupBy("ref").agg(
+        F.sum("n").cast("long").alias("child_rows"),
         F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("missing_rows"),
         F.count_if(F.col("found").isNull()).cast("long").alias("missing_values"),
-    ).select(F.lit(f"{child_name}.{child_col}").alias("child"), F.lit(f"{parent_name}.{parent_col}").alias("parent"),
-             "child_rows", "missing_rows", "missing_values")
-
-
-def reference_integrity_report(tables) -> DataFrame:
-    """One row per id reference: child rows, those matching no parent row, and distinct such values."""
-    parts = [reference_gaps(tables.get(c, [cc]), cc, tables.get(p, [pc]), pc, c, p) for c, cc, p, pc in REFERENCES]
-    return reduce(DataFrame.unionByName, parts)
+    )
+    every = tables.spark.createDataFrame(
+        [(labels[r], f"{r[0]}.{r[1]}", f"{r[2]}.{r[3]}") for r in REFERENCES], "ref string, child string, parent string")
+    return every.join(per_ref, "ref", "left").select(
+        "child", "parent",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("child_rows", "missing_rows", "missing_values")])
 
 
 def _row_rules(table_name: str, df: DataFrame, rules: dict, extra: dict) -> DataFrame:
