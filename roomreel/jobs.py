@@ -289,11 +289,11 @@ def seeded_store(spark: SparkSession, tables_dir: str, store_root: str | None =
     return store
 
 
-def intake_rejects(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Load the intake and return the quarantine table it wrote."""
-    store = seeded_store(spark, tables_dir, store_root)
-    intake.load_into(store, _intake(spark, tables_dir))
-    return store.quarantine()
+def intake_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the quarantine table of records failing type validation and return it as written."""
+    path = path or new_work_dir(spark, "intake_quarantine")
+    intake.intake_rejects(_intake(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def housing_load(spark: SparkSession, tables_dir: str, store_root: str | None = None,

@@ -40,7 +40,7 @@ def test_validated_records(spark, case):
 
 def test_rejects_name_their_field(spark, case, scratch):
     d, (_, _, _, rejected, _, _) = case
-    got = jobs.intake_rejects(spark, d, store_root=scratch).collect()
+    got = jobs.intake_rejects(spark, d, path=scratch + "/quarantine").collect()
     assert sorted((r.source_file, r.entry_no) for r in got) == sorted((f, e) for f, e, _, _ in rejected)
     fields = {(f, e): field for f, e, _, field in rejected}
     assert all(r.reason.startswith(fields[(r.source_file, r.entry_no)] + ":") for r in got)
