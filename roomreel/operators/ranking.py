@@ -14,13 +14,14 @@ join the rank back to the rows:
   table with one row per partition), so no single task sees more than one range of values.
 
 NULL is one value, placed first or last as asked, and the join back uses null-safe
-equality so NULL metrics keep their rank. The ranked rows are written once to the shared
-checkpoint folder first, so the value ranking and the join back share one computation of
-the (usually expensive) aggregate instead of running it twice.
+equality so NULL metrics keep their rank. The ranked rows are persisted first, so the value
+ranking and the join back share one computation of the (usually expensive) aggregate
+instead of running it twice.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ from roomreel.session import materialize
 _VALUE = "_rank_value"
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Keep the ranked rows (one per group) so the value ranking and the join back read them once.
+
+    The rows are a deterministic aggregate, so a block lost with an executor is simply
+    recomputed; memory pressure spills them to local disk.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _order(col: Column, descending: bool, nulls_first: bool) -> Column:
     if descending:
         return col.desc_nulls_first() if nulls_first else col.desc_nulls_last()
@@ -45,7 +55,7 @@ def _join_back(df: DataFrame, metric: str, ranks: DataFrame, rank_col: str, how:
 def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", descending: bool = True,
                    nulls_first: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``metric`` is among its ``n`` best distinct values, with their dense rank."""
-    df = materialize(df, "ranked_groups")
+    df = _shared(df)
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
     best = values.orderBy(_order(F.col(_VALUE), descending, nulls_first)).limit(n)
     ranked = best.withColumn(
@@ -66,7 +76,7 @@ def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: b
     partitioning, so the work spreads over ``partitions`` tasks.
     """
     spark = df.sparkSession
-    df = materialize(df, "ranked_groups")
+    df = _shared(df)
     order = _order(F.col(_VALUE), descending, nulls_first)
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
     if values.limit(single_task_values + 1).count() <= single_task_values:
@@ -101,7 +111,7 @@ def dense_rank_within(df: DataFrame, partition_by: list[str], metric: str, rank_
     costs as many window rows as it has distinct metric values, not as many rows.
     """
     keys = partition_by + [metric]
-    df = materialize(df, "ranked_groups")
+    df = _shared(df)
     values = df.select(*keys).distinct()
     w = Window.partitionBy(*partition_by).orderBy(_order(F.col(metric), descending, nulls_first))
     ranked = values.withColumn(rank_col, F.dense_rank().over(w).cast("long"))

@@ -11,22 +11,23 @@ The other functions expose single steps of the same rules for inspection.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomreel.operators import load_plan as lp
 from roomreel.operators import validate as v
-from roomreel.session import materialize
 from roomreel.sinks.housing_store import HousingStore
 
 
 def typed_intake_records(records: DataFrame) -> DataFrame:
-    """Every intake row parsed and typed once, materialised in the shared checkpoint folder.
+    """Every intake row parsed and typed once, kept for the filters that follow.
 
     Filters on the typed columns (accepted, rejected) would otherwise be pushed below the
-    projection and parse every payload again for each rule they test.
+    projection and parse every payload again for each rule they test; the persisted typed
+    rows stop that, and the typing is deterministic, so a lost block is simply recomputed.
     """
-    return materialize(lp.typed_records(records), "typed_intake")
+    return lp.typed_records(records).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def validate_room_records(records: DataFrame) -> DataFrame:
