@@ -354,7 +354,7 @@ def xml_value_text(spark: SparkSession, tables_dir: str) -> DataFrame:
                     xml_value(F.col("payment_date"), fields["payment_date"]).alias("payment_date_text"))
 
 
-# Reference SQL (DuckDB dialect) for the value text rules over the payment table.
+# Expected-result SQL (DuckDB dialect) for the value text rules over the payment table.
 JSON_VALUE_TEXT_SQL = """
 SELECT payment_id, CAST(amount AS DOUBLE) AS amount_json,
        strftime(payment_date, '%Y-%m-%dT%H:%M:%S')

@@ -120,7 +120,7 @@ def room_preview(rooms: DataFrame, rows: int = 5) -> DataFrame:
     return rooms.select("id", "name").limit(rows)
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Expected-result SQL (DuckDB dialect) stating what each report returns, used by the tests.
 # ``{as_of}`` is replaced by a DATE literal. The age expression spells out the same rule
 # as ``age_years`` in plain SQL.
 AGE_YEARS_SQL = """(CASE WHEN {bd} IS NULL THEN NULL

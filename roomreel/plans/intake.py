@@ -117,7 +117,7 @@ def housing_load(store: HousingStore, records: DataFrame, files_limit: int | Non
     return store.load_log()
 
 
-# Reference SQL (DuckDB dialect) for the checks that plain SQL can state.
+# Expected-result SQL (DuckDB dialect) for the checks that plain SQL can state.
 INTAKE_UNREADABLE_FILES_SQL = """
 SELECT source_file, MIN(kind) AS kind, MIN(entry_no) AS first_bad_entry
 FROM intake_records

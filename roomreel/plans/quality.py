@@ -210,7 +210,7 @@ def renter_rental_share(rental: DataFrame, min_share: float = 0.01) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each check returns, used by the tests.
+# Expected-result SQL (DuckDB dialect) stating what each check returns, used by the tests.
 REFERENCE_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}.{cc}' AS child, '{p}.{pc}' AS parent, CAST(COUNT(*) AS BIGINT) AS child_rows,
        CAST(COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{pc} = c.{cc})) AS BIGINT) AS missing_rows,

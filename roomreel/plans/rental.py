@@ -321,7 +321,7 @@ def rental_hours(rental: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Expected-result SQL (DuckDB dialect) stating what each report returns, used by the tests.
 # Feed copies are removed with DISTINCT, hours are computed from epoch microseconds.
 _DISTINCT_FEEDS = """
 r AS (SELECT DISTINCT rental_id, rental_date, inventory_id, customer_id, return_date FROM rental),

@@ -10,7 +10,7 @@ import pytest
 from roomreel import jobs
 from roomreel.plans import intake
 from roomreel.sinks.housing_store import HousingStore
-from tests import intake_reference as ref
+from tests import intake_rules as ref
 from tests.conftest import assert_same_rows, dataset_dirs
 
 

@@ -1,4 +1,4 @@
-"""Every report and check against its reference SQL, run by DuckDB over the same tables."""
+"""Every report and check against its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

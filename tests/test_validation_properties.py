@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roomreel.operators.validate import parse_payloads, typed_intake
-from tests import intake_reference as ref
+from tests import intake_rules as ref
 
 MISSING = object()
 numbers = st.one_of(
