@@ -1,7 +1,7 @@
 """Attribution of rentals and payments to films, categories and cities.
 
 A rental reaches a film through its inventory copy, and a film reaches every category it
-is filed under. Following the join semantics of the reports (one joined row per category row), a rental or payment
+is filed under. With join semantics (one joined row per category row), a rental or payment
 counts *in full* for every category row of its film: when two category ids share one name,
 a film filed under both adds its amount twice to that name's total, while counts of
 distinct rentals still count it once. ``film_category_names`` captures this as a weight
