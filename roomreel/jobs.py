@@ -456,3 +456,9 @@ def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def film_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return rental.film_payback(t.get("film"), t.get("inventory"), t.get("rental"), t.get("payment"))
+
+
+def table_scan(spark: SparkSession, tables_dir: str, name: str = "rental",
+               columns: list[str] | None = None) -> DataFrame:
+    """One stored table as it is (optionally only some columns)."""
+    return _t(spark, tables_dir).get(name, columns)
