@@ -282,10 +282,9 @@ def intake_unknown_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> HousingStore:
-    """A housing store holding the stored tables of ``tables_dir`` (created once, then reused)."""
-    t = _t(spark, tables_dir)
+    """A housing store that starts from the stored tables of ``tables_dir`` (created once, then reused)."""
     store = HousingStore(spark, store_root or new_work_dir(spark, "housing_store"))
-    store.create(t.get("rooms", ["id", "name"]), t.get("students", ["id", "name", "birthday", "sex", "room"]))
+    store.create(tables_dir)
     return store
 
 

@@ -2,17 +2,19 @@
 
 Layout under one root folder (any Hadoop-compatible file system)::
 
-    rooms/run=<id>/        parquet, rows added by one run (``run=base`` holds the initial rows)
+    rooms/run=<id>/        parquet, rows added by one run
     students/run=<id>/
     quarantine/run=<id>/   rejected intake records of that run, with their reason
     load_log/run=<id>/     one outcome row per intake file processed by that run
     _commits/run=<id>/     written last; a run without it is invisible
+    _base/                 where the rows stored before the first load live, if elsewhere
 
 Readers see only committed runs, so a run that stops part-way -- after some or all of
 its files were written -- leaves nothing visible, and its files are never half stored.
 A restart plans the files that no committed run has logged, against the tables as they
 stand, which gives exactly the tables and outcomes of one uninterrupted run. Existing
-rows are never rewritten: a run only adds its own ``run=<id>`` folders.
+rows are never rewritten or copied: the stored tables a store starts from are read where
+they are, and a run only adds its own ``run=<id>`` folders.
 """
 
 from __future__ import annotations
@@ -72,12 +74,24 @@ class HousingStore:
         base = f"{self.root}/{table}"
         return base if run is None else f"{base}/run={run}"
 
+    def _base_dir(self) -> str | None:
+        path = self._path("_base")
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).first()["tables_dir"]
+
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         path = self._path(table)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        df = (self.spark.read.schema(_with_run(schema)).option("basePath", path).parquet(path))
-        return df.join(self.committed_runs(), "run", "left_semi").drop("run")
+        if path_exists(self.spark, path):
+            runs = self.spark.read.schema(_with_run(schema)).option("basePath", path).parquet(path)
+            out = runs.join(self.committed_runs(), "run", "left_semi").select(*cols)
+        else:
+            out = self.spark.createDataFrame([], schema)
+        base = self._base_dir() if table in ("rooms", "students") else None
+        if base is not None:
+            out = self.spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet").select(*cols).unionByName(out)
+        return out
 
     def committed_runs(self) -> DataFrame:
         path = self._path("_commits")
@@ -89,16 +103,15 @@ class HousingStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self._path("_commits", BASE_RUN))
 
-    def create(self, rooms: DataFrame | None = None, students: DataFrame | None = None) -> bool:
-        """Create the tables when absent, seeded with ``rooms``/``students``; leave an existing store untouched."""
+    def create(self, base_tables_dir: str | None = None) -> bool:
+        """Create the store when absent, starting from the ``rooms`` and ``students`` tables of
+        ``base_tables_dir`` (read in place, never copied) or from empty tables; leave an existing
+        store untouched."""
         if self.exists():
             return False
-        rooms = rooms if rooms is not None else self.spark.createDataFrame([], ROOMS_SCHEMA)
-        students = students if students is not None else self.spark.createDataFrame([], STUDENTS_SCHEMA)
-        rooms.select(*[F.col(f.name).cast(f.dataType) for f in ROOMS_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self._path("rooms", BASE_RUN))
-        students.select(*[F.col(f.name).cast(f.dataType) for f in STUDENTS_SCHEMA.fields]).write.mode(
-            "overwrite").parquet(self._path("students", BASE_RUN))
+        if base_tables_dir is not None:
+            self.spark.createDataFrame([(base_tables_dir,)], "tables_dir string").coalesce(1).write.mode(
+                "overwrite").parquet(self._path("_base"))
         self._commit(BASE_RUN)
         return True
 
