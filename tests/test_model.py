@@ -78,3 +78,14 @@ def test_scores_follow_the_fitted_weights(spark):
            if r.customer_id in want}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - v) < 1e-9 for k, v in want.items())
+
+
+def test_held_out_ranking_beats_chance(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = jobs.inactive_renter_model(spark, d).where(F.col("split") == "held_out").withColumn(
+        "label", F.when(F.col("active") == 0, 1.0).otherwise(0.0))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability_inactive", labelCol="label").evaluate(held)
+    assert auc > 0.5
