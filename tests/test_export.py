@@ -94,3 +94,22 @@ def test_python_float_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r[0] for r in df.select(python_float_text(F.col("d"))).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_json_round_trip_of_generated_text(spark, scratch):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    counter = iter(range(10**6))
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.text(max_size=20), min_size=0, max_size=30))
+    def check(names):
+        rows = [(i, n) for i, n in enumerate(names)]
+        df = spark.createDataFrame(rows, "id long, name string")
+        path = os.path.join(scratch, f"gen{next(counter)}.json")
+        export.export_json(df, path)
+        got = [o for p in _parts(path) for o in json.loads(open(p, encoding="utf-8").read())]
+        assert sorted((o["id"], o["name"]) for o in got) == rows
+
+    check()
