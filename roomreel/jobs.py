@@ -33,60 +33,71 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 # Housing reports ---------------------------------------------------------------------
 
 def room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per room, empty rooms as 0, in room id order: ``id, name, students_count``."""
     t = _t(spark, tables_dir)
     return housing.room_occupancy(t.get("rooms"), t.get("students", ["id", "room"]))
 
 
 def youngest_rooms(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The ``limit`` rooms with the lowest mean whole-year age; rooms without ages sort last."""
     t = _t(spark, tables_dir)
     return housing.youngest_rooms(t.get("rooms"), t.get("students", ["id", "birthday", "room"]),
                                   resolve_as_of(spark, as_of))
 
 
 def widest_age_gap_rooms(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The ``limit`` occupied rooms with the largest oldest-minus-youngest gap; undated rooms (NULL) first."""
     t = _t(spark, tables_dir)
     return housing.widest_age_gap_rooms(t.get("rooms"), t.get("students", ["id", "birthday", "room"]),
                                         resolve_as_of(spark, as_of))
 
 
 def mixed_sex_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms whose students carry at least two distinct non-null ``sex`` values: ``id, name``."""
     t = _t(spark, tables_dir)
     return housing.mixed_sex_rooms(t.get("rooms"), t.get("students", ["id", "sex", "room"]))
 
 
 def student_ages(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each student's ``age_years`` at midnight of ``as_of``: ``id, room, age_years``."""
     t = _t(spark, tables_dir)
     return housing.student_ages(t.get("students", ["id", "birthday", "room"]), resolve_as_of(spark, as_of))
 
 
 def room_age_profile(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per room: ``students`` count, ``min_age``, ``max_age`` and ``mean_age`` over dated students."""
     t = _t(spark, tables_dir)
     return housing.room_age_profile(t.get("rooms"), t.get("students"), resolve_as_of(spark, as_of))
 
 
 def room_sex_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room: students recorded exactly ``M``, exactly ``F``, and anything else (NULL included)."""
     t = _t(spark, tables_dir)
     return housing.room_sex_breakdown(t.get("rooms"), t.get("students", ["id", "sex", "room"]))
 
 
 def room_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any ``rows`` rooms, unchanged, as a quick look at the table."""
     return housing.room_preview(_t(spark, tables_dir).get("rooms"))
 
 
 # Rental reports ----------------------------------------------------------------------
 
 def films_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film assignments per category name, largest first; names without films show 0."""
     t = _t(spark, tables_dir)
     return rental.films_per_category(t.get("category"), t.get("film_category"))
 
 
 def most_rented_actors(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Actors whose rental count is among the ``top`` largest distinct counts; namesakes stay apart."""
     t = _t(spark, tables_dir)
     return rental.most_rented_actors(t.get("actor"), t.get("film_actor"), t.get("film"), t.get("inventory"),
                                      t.get("rental"), top)
 
 
 def actor_rental_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every actor's rental count with its dense rank (1 = most rented)."""
     t = _t(spark, tables_dir)
     return rental.actor_rental_ranking(t.get("actor"), t.get("film_actor"), t.get("film"), t.get("inventory"),
                                        t.get("rental"))
@@ -98,50 +109,60 @@ def _revenue_inputs(t: Tables):
 
 
 def top_revenue_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category name (names, on a tie) with the largest total payments."""
     return rental.top_revenue_category(*_revenue_inputs(_t(spark, tables_dir)))
 
 
 def category_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category name with its total payments and dense rank (largest first, NULL last)."""
     return rental.category_revenue_ranking(*_revenue_inputs(_t(spark, tables_dir)))
 
 
 def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month of payment and category name: exact ``money_spent`` and distinct ``payments``."""
     return rental.monthly_revenue_by_category(*_revenue_inputs(_t(spark, tables_dir)))
 
 
 def unstocked_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films with no copy in inventory, in film id order."""
     t = _t(spark, tables_dir)
     return rental.unstocked_films(t.get("film"), t.get("inventory"))
 
 
 def film_rental_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film: ``copies`` held and ``rentals`` of those copies (0 and 0 without copies)."""
     t = _t(spark, tables_dir)
     return rental.film_rental_counts(t.get("film"), t.get("inventory"), t.get("rental"))
 
 
 def film_stock_gaps(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """Films in the ``top`` dense ranks of rentals per copy; films with demand but no copy are NULL and last."""
     t = _t(spark, tables_dir)
     return rental.film_stock_gaps(t.get("film"), t.get("inventory"), t.get("rental"), top)
 
 
 def top_actors_in_category(spark: SparkSession, tables_dir: str, category_name: str = "Children",
                            top: int = 3) -> DataFrame:
+    """Actors in the ``top`` dense ranks by distinct films filed under ``category_name`` (exact match)."""
     t = _t(spark, tables_dir)
     return rental.top_actors_in_category(t.get("actor"), t.get("film_actor"), t.get("film"), t.get("film_category"),
                                          t.get("category"), category_name, top)
 
 
 def actor_category_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor and category name: distinct films, with the dense rank among that category's actors."""
     t = _t(spark, tables_dir)
     return rental.actor_category_appearances(t.get("actor"), t.get("film_actor"), t.get("film"),
                                              t.get("film_category"), t.get("category"))
 
 
 def renter_status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active (1) and inactive (0) renters per city name, most inactive first."""
     return rental.renter_status_by_city(_t(spark, tables_dir).get("renter"))
 
 
 def city_pattern_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ``(city_id, city)`` whose name starts with upper-case ``A`` or contains ``-``."""
     return rental.city_pattern_filter(_t(spark, tables_dir).get("renter"))
 
 
@@ -151,97 +172,118 @@ def _hours_inputs(t: Tables):
 
 
 def top_category_by_city_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For cities named ``A...`` or holding ``-``, the category (all ties) with the most rental hours."""
     return rental.top_category_by_city_hours(*_hours_inputs(_t(spark, tables_dir)))
 
 
 def category_hours_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rental hours and distinct rentals per renter city name and category name."""
     return rental.category_hours_by_city(*_hours_inputs(_t(spark, tables_dir)))
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per renter city name, with distinct payment count and dense rank (NULL last)."""
     t = _t(spark, tables_dir)
     return rental.revenue_by_city(t.get("payment"), t.get("renter"))
 
 
 def renter_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per renter: rentals, distinct films, first and last rental time, and exact total paid."""
     t = _t(spark, tables_dir)
     return rental.renter_activity(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
 
 
 def top_renters_by_spend(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Renters in the ``top`` dense ranks of exact total payments, ties included."""
     t = _t(spark, tables_dir)
     return rental.top_renters_by_spend(t.get("renter"), t.get("payment"), top)
 
 
 def store_monthly_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and calendar month of rental: rentals, distinct renters, never-returned rentals."""
     t = _t(spark, tables_dir)
     return rental.store_monthly_rentals(t.get("rental"), t.get("inventory"))
 
 
 def rental_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact fractional hours of each distinct rental (negative if returned early, NULL if never)."""
     return rental.rental_hours(_t(spark, tables_dir).get("rental"))
 
 
 def rental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rental table with each rental once, however many times the feed delivered it."""
     return distinct_rentals(_t(spark, tables_dir).get("rental", RENTAL_COLS))
 
 
 def payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment table with each payment once, null amounts kept."""
     return distinct_payments(_t(spark, tables_dir).get("payment"))
 
 
 # Data-quality checks -----------------------------------------------------------------
 
 def reference_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per id reference: child rows, those matching no parent row, and distinct such values."""
     return quality.reference_integrity_report(_t(spark, tables_dir))
 
 
 def housing_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count per (table, rule) of rows breaking the declared keys and column limits."""
     t = _t(spark, tables_dir)
     return quality.housing_table_audit(t.get("rooms"), t.get("students"))
 
 
 def late_rental_arrivals(spark: SparkSession, tables_dir: str, allowed_delay_hours: float = 7 * 24) -> DataFrame:
+    """Rental rows whose ``rental_date`` trails the largest earlier-arrived one by more than the delay."""
     return quality.late_rental_arrivals(_t(spark, tables_dir).get("rental"), allowed_delay_hours)
 
 
 def multi_category_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films filed under at least two existing category ids, with their category names sorted."""
     t = _t(spark, tables_dir)
     return quality.multi_category_films(t.get("film"), t.get("film_category"), t.get("category"))
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct payments naming a rental that is not in the rental table."""
     t = _t(spark, tables_dir)
     return quality.orphan_payments(t.get("payment"), t.get("rental"))
 
 
 def dangling_rental_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rentals whose inventory copy is not on file."""
     t = _t(spark, tables_dir)
     return quality.dangling_rental_copies(t.get("rental"), t.get("inventory"))
 
 
 def rental_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rentals returned before they were rented, with their (negative) hours."""
     return quality.rental_time_anomalies(_t(spark, tables_dir).get("rental"))
 
 
 def unpaid_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct returned rentals that no payment row names (any amount, NULL included, counts as paid)."""
     t = _t(spark, tables_dir)
     return quality.unpaid_rentals(t.get("rental"), t.get("payment"))
 
 
 def namesake_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact (first_name, last_name) pairs held by two or more actor ids, with the sorted ids."""
     return quality.namesake_actors(_t(spark, tables_dir).get("actor"))
 
 
 def city_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact city names carried by two or more city ids, with the number of renter rows naming them."""
     return quality.city_namesakes(_t(spark, tables_dir).get("renter"))
 
 
 def renter_active_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renters whose active flag is NULL or anything other than 0 and 1."""
     return quality.renter_active_anomalies(_t(spark, tables_dir).get("renter"))
 
 
 def renter_rental_share(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Customer ids holding at least ``min_share`` of all distinct rentals."""
     return quality.renter_rental_share(_t(spark, tables_dir).get("rental"), min_share)
 
 
@@ -252,31 +294,38 @@ def _intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_room_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted room records: ``source_file, entry_no, id, name``."""
     return intake.validate_room_records(_intake(spark, tables_dir))
 
 
 def validate_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted student records: ``source_file, entry_no, id, name, birthday, sex, room``."""
     return intake.validate_student_records(_intake(spark, tables_dir))
 
 
 def intake_unreadable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files holding a payload that is not a JSON object: ``source_file, kind, first_bad_entry``."""
     return intake.intake_unreadable_files(_intake(spark, tables_dir))
 
 
 def intake_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records breaking a column limit: ``source_file, entry_no, kind, id, rule``."""
     return intake.intake_constraint_violations(_intake(spark, tables_dir))
 
 
 def intake_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids repeated among accepted records of one file: ``source_file, kind, id, copies, winning_entry``."""
     return intake.intake_duplicate_ids(_intake(spark, tables_dir))
 
 
 def intake_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records a load would insert: ``source_file, entry_no, kind, id``."""
     t = _t(spark, tables_dir)
     return intake.intake_inserts(_intake(spark, tables_dir), t.get("rooms"), t.get("students"))
 
 
 def intake_unknown_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student records a load would insert whose room is known nowhere: ``source_file, entry_no, id, room``."""
     t = _t(spark, tables_dir)
     return intake.intake_unknown_rooms(_intake(spark, tables_dir), t.get("rooms"), t.get("students"))
 
@@ -303,12 +352,14 @@ def housing_load(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 
 def rooms_after_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The stored rooms table after loading every intake file: existing rows plus inserted rooms."""
     store = seeded_store(spark, tables_dir, store_root)
     intake.load_into(store, _intake(spark, tables_dir))
     return store.rooms()
 
 
 def students_after_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The stored students table after loading every intake file: existing rows plus inserted students."""
     store = seeded_store(spark, tables_dir, store_root)
     intake.load_into(store, _intake(spark, tables_dir))
     return store.students()
@@ -426,33 +477,40 @@ def _attribution_inputs(t: Tables):
 
 
 def approx_distinct_renters_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category name: estimated distinct renters among its attributed rentals."""
     return approx.approx_distinct_renters_by_category(*_attribution_inputs(_t(spark, tables_dir)))
 
 
 def approx_rental_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category name: approximate median and 90th percentile of rental hours, and the exact count."""
     return approx.approx_rental_hours_quantiles(*_attribution_inputs(_t(spark, tables_dir)))
 
 
 def approx_top_films(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Films holding at least ``min_share`` of all rentals of known copies, with their rental count."""
     t = _t(spark, tables_dir)
     return approx.approx_top_films(t.get("rental"), t.get("inventory"), min_share)
 
 
 def approx_monthly_active_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month of rental: estimated distinct renters and the exact number of rentals."""
     return approx.approx_monthly_active_renters(_t(spark, tables_dir).get("rental"))
 
 
 def inactive_renter_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every renter's probability of being inactive; ``split`` tells training from held-out rows."""
     t = _t(spark, tables_dir)
     return model.inactive_renter_model(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
 
 
 def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned rentals kept longer than their film's rental duration, with the days overdue."""
     t = _t(spark, tables_dir)
     return rental.overdue_rentals(t.get("rental"), t.get("inventory"), t.get("film"))
 
 
 def film_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film: copies, their replacement cost, payments taken for them, and revenue over stock cost."""
     t = _t(spark, tables_dir)
     return rental.film_payback(t.get("film"), t.get("inventory"), t.get("rental"), t.get("payment"))
 
