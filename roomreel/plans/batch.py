@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roomreel.plans import housing, rental
-from roomreel.sinks.export import export
+from roomreel.sinks.export import SUPPORTED_FORMATS, export
 from roomreel.sources.tables import HOUSING_TABLES, RENTAL_TABLES, Tables
 
 STATUS_SCHEMA = T.StructType([
@@ -47,8 +47,12 @@ def run_reports(spark: SparkSession, reports: list[tuple[str, Callable[[], DataF
                 output: str) -> DataFrame:
     """Build and export each named report to ``<output>/<name>.<fmt>``; one status row per report."""
     rows = []
+    supported = fmt.lower() in SUPPORTED_FORMATS
     for name, build in reports:
         path = f"{output.rstrip('/')}/{name}.{fmt}"
+        if not supported:
+            rows.append((name, path, "failed", None))
+            continue
         try:
             written = export(build(), fmt, path)
             rows.append((name, path, "ok", written))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roomreel.functions.values import json_value, xml_value
 
 XML_DECLARATION = "<?xml version='1.0' encoding='utf-8'?>"
+SUPPORTED_FORMATS = ("json", "xml")
 
 
 class UnsupportedFormat(ValueError):

@@ -113,3 +113,14 @@ def test_json_round_trip_of_generated_text(spark, scratch):
         assert sorted((o["id"], o["name"]) for o in got) == rows
 
     check()
+
+
+def test_unsupported_batch_format_fails_every_report(spark, scratch):
+    from roomreel import jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = jobs.housing_report_batch(spark, d, fmt="csv", output=os.path.join(scratch, "out")).collect()
+    assert [r.status for r in rows] == ["failed"] * 4 and all(r.row_count is None for r in rows)
+    ok = jobs.housing_report_batch(spark, d, fmt="XML", output=os.path.join(scratch, "out")).collect()
+    assert [r.status for r in ok] == ["ok"] * 4
+    assert all(r.path.endswith(".XML") and os.path.isdir(r.path) for r in ok)
