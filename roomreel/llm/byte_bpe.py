@@ -279,7 +279,7 @@ def encode(docs: DataFrame, rank_lines: bytes, text: str = "text", into: str = "
     pass. A null text counts as empty and gets no ids. A column that has the name of an added one
     is replaced.
     """
-    added = [T.StructField(into, T.BinaryType())] + [T.StructField(decoded, T.StringType())] * bool(decoded)
+    added = [T.StructField(into, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else [])]
 
     def compute(texts: pa.Array) -> list:
         encoder = _encoder(rank_lines)

@@ -320,3 +320,23 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
                  for x in texts]]
 
     return add_columns(docs, text, T.StructType([T.StructField(into, SPANS)]), compute, keep_text)
+
+
+def redact(docs: DataFrame, mark: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The same documents with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark.
+
+    A null text stays null.
+    """
+    def clean(text: str | None) -> str | None:
+        if text is None:
+            return None
+        kept, at = [], 0
+        for start, _, end in scanner(rules).scan(text):
+            if start >= at:
+                kept += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*kept, text[at:]])
+
+    redacted = add_columns(docs, "text", T.StructType([T.StructField("text", T.StringType())]),
+                           lambda texts: [[clean(x.as_py()) for x in texts]])
+    return redacted.select(*docs.columns)
