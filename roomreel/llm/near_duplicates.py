@@ -187,7 +187,8 @@ def links(docs: DataFrame, met: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
 
     def confirmed(rows: DataFrame, *group: str) -> DataFrame:
-        told = rows.join(texts, "node").select(F.xxhash64(*group).alias("group"), "centre", "node", "asks", "text")
+        # Members grow with the documents, so they are merged with the texts and never broadcast.
+        told = texts.join(rows.hint("merge"), "node").select(F.xxhash64(*group).alias("group"), "centre", "node", "asks", "text")
         return told.repartition("group").sortWithinPartitions("group").mapInArrow(_link_sorted, LINKED)
 
     first = materialize(confirmed(members.withColumn("asks", F.lit(False)), "centre", "chunk"), "links")
