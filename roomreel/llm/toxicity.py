@@ -11,7 +11,9 @@ The model is fitted on a bounded sample and is small. Scoring looks at all docum
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -89,6 +91,13 @@ class ToxicityModel:
         return float(1 - np.exp(-total)), offending
 
 
+def _sentences(text: str | None) -> Iterator[list[str]]:
+    """The lower-case words of each sentence that has any."""
+    for part in SENTENCE_END.split((text or "").lower()):
+        if words := part.split():
+            yield words
+
+
 def fit(texts: list[str | None], labels: list[int], rounds: int = 300, rate: float = 0.1) -> ToxicityModel:
     """Fit sentence weights to document labels (0 or 1) by gradient ascent on the noisy-or likelihood.
 
@@ -98,21 +107,12 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 300, rate: flo
     classes = np.array(labels, bool)
     if not len(classes) or not classes.any():
         return ToxicityModel({}, None)
-    known: dict[str, set[str]] = {}
-    sentences: list[list[str]] = []
-    owner: list[int] = []
     counts = (Counter(), Counter())
-    for i, text in enumerate(texts):
+    for label, text in zip(classes, texts):
         held: set[str] = set()
-        for part in SENTENCE_END.split((text or "").lower()):
-            if part := part.split():
-                sentences.append(part)
-                owner.append(i)
-                for word in set(part):
-                    if word not in known:
-                        known[word] = grams(word)
-                    held |= known[word]
-        counts[int(classes[i])].update(held)
+        for word in {word for part in _sentences(text) for word in part}:
+            held |= grams(word)
+        counts[int(label)].update(held)
     number: dict[str, int] = {}
     share = classes.mean()
     telling = {gram: (n - (n + counts[0][gram]) * share) / np.sqrt((n + counts[0][gram]) * share * (1 - share) + 0.5)
@@ -120,14 +120,24 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 300, rate: flo
     for gram in sorted(telling, key=lambda g: (-telling[g], g))[:FEATURES]:
         if telling[gram] >= SIGNIFICANT:
             number[gram] = len(number)
-    features = {word: [number[g] for g in found if g in number] for word, found in known.items()}
-    pairs = [(i, f) for i, sentence in enumerate(sentences) for word in sentence for f in features[word]]
-    row, column = np.array(pairs, np.int64).reshape(-1, 2).T
-    doc = np.array(owner, np.int64)
+    del telling, counts
+    features: dict[str, tuple[int, ...]] = {}
+    rows, columns, owners = array("l"), array("l"), array("l")
+    for i, text in enumerate(texts):
+        for sentence in _sentences(text):
+            for word in sentence:
+                found = features.get(word)
+                if found is None:
+                    found = features[word] = tuple(number[g] for g in grams(word) if g in number)
+                for feature in found:
+                    rows.append(len(owners))
+                    columns.append(feature)
+            owners.append(i)
+    row, column, doc = (np.array(x, np.int64) for x in (rows, columns, owners))
     values = np.append(np.ones(len(number)), -6.0)
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        logits = values[-1] + np.bincount(row, values[column], len(sentences))
+        logits = values[-1] + np.bincount(row, values[column], len(doc))
         totals = np.maximum(np.bincount(doc, np.logaddexp(0.0, logits), len(classes)), 1e-9)
         pull = np.where(classes, 1 / np.expm1(np.minimum(totals, 50.0)), -1.0)
         slope = pull[doc] / (1 + np.exp(-np.clip(logits, -50, 50)))
