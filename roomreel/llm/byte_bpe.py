@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from roomreel.llm.columns import add_columns
 
 #: States and remembered words are dropped and built anew beyond these counts, to bound memory.
-MAX_STATES = 250_000
-MAX_WORDS = 200_000
+MAX_STATES = 150_000
+MAX_WORDS = 100_000
 #: Longer words are encoded each time instead of being remembered.
 MAX_WORD_CHARS = 40
 #: Bytes after which tokens that are certain leave the working memory; ids decoded at a time.
@@ -241,11 +241,6 @@ class Encoder:
             return self._pack(text)
 
 
-@lru_cache(maxsize=1)
-def _encoder(rank_lines: bytes) -> Encoder:
-    return Encoder(rank_lines)
-
-
 @lru_cache(maxsize=1)
 def _tokens(rank_lines: bytes) -> list[bytes]:
     ranks = read_ranks(rank_lines)
@@ -281,9 +276,12 @@ def encode(docs: DataFrame, rank_lines: bytes, text: str = "text", into: str = "
     """
     added = [T.StructField(into, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else [])]
 
+    encoders: list[Encoder] = []  # one for each task, gone with it
+
     def compute(texts: pa.Array) -> list:
-        encoder = _encoder(rank_lines)
-        packed = [encoder.encode(x.as_py() or "") for x in texts]
+        if not encoders:
+            encoders.append(Encoder(rank_lines))
+        packed = [encoders[0].encode(x.as_py() or "") for x in texts]
         return [packed, [_text(x, _tokens(rank_lines)) for x in packed]][:len(added)]
 
     return add_columns(docs, text, T.StructType(added), compute, keep_text)
