@@ -18,7 +18,7 @@ from roomreel.functions.dates import resolve_as_of
 from roomreel.functions.values import json_value, xml_value
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
 from roomreel.plans import approx, batch, housing, intake, model, quality, rental
-from roomreel.session import new_work_dir
+from roomreel.session import materialize, new_work_dir
 from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
 from roomreel.sources.tables import Tables, create_tables
@@ -211,13 +211,13 @@ def rental_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rental table with each rental once, however many times the feed delivered it."""
-    return distinct_rentals(_t(spark, tables_dir).get("rental", RENTAL_COLS))
+    """Write the rental table with each rental once, however often it was delivered; returns what was written."""
+    return materialize(distinct_rentals(_t(spark, tables_dir).get("rental", RENTAL_COLS)), "rental_once")
 
 
 def payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payment table with each payment once, null amounts kept."""
-    return distinct_payments(_t(spark, tables_dir).get("payment"))
+    """Write the payment table with each payment once, null amounts kept; returns what was written."""
+    return materialize(distinct_payments(_t(spark, tables_dir).get("payment")), "payment_once")
 
 
 # Data-quality checks -----------------------------------------------------------------

@@ -96,8 +96,7 @@ def _earliest_loading(candidates: DataFrame, failed: DataFrame) -> DataFrame:
     return ok.groupBy("id").agg(F.min("source_file").alias("first_ok"))
 
 
-def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame,
-              max_rounds: int = 1000) -> LoadPlan:
+def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame) -> LoadPlan:
     """Decide the outcome of loading ``records`` into tables currently holding the stored rows."""
     typed = materialize(typed_records(records), "typed_intake")
     accepted = typed.where(F.col("is_object") & F.col("reason").isNull())
@@ -128,15 +127,20 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
     bad = student_cands.where(F.col("room").isNotNull()).join(
         known_rooms.withColumnRenamed("id", "room"), "room", "left_anti")
 
+    # Only records that share an id with one naming an unknown room can decide more failures.
+    bad = materialize(bad.select("id", "source_file", "entry_no", "room"), "unknown_rooms")
+    disputed = materialize(student_cands.select("id", "source_file").join(
+        bad.select("id").distinct(), "id", "left_semi"), "disputed_students")
+
     failed, size, rounds = intrinsic, intrinsic.count(), 0
     while True:
         rounds += 1
-        first = _earliest_loading(student_cands, failed)
+        first = _earliest_loading(disputed, failed)
         live_bad = bad.join(first, "id", "left").where(
             F.col("first_ok").isNull() | (F.col("first_ok") >= F.col("source_file")))
         grown = materialize(intrinsic.unionByName(live_bad.select("source_file")).distinct(), "failed_files")
         grown_size = grown.count()
-        if grown_size == size or rounds >= max_rounds:
+        if grown_size == size:
             failed = grown
             break
         failed, size = grown, grown_size

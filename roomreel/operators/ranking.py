@@ -8,20 +8,19 @@ join the rank back to the rows:
   ``TakeOrderedAndProject`` (per-partition top-n, then a merge of at most
   ``n x partitions`` values), and the rank table it produces has at most ``n`` rows, so
   broadcasting it is safe at any scale.
-* ``dense_rank`` ranks all distinct values. A value set of checked, bounded size is ranked
-  by one window; a larger one is range-partitioned and sorted, each value's position being
-  its index inside its partition plus the number of values held by earlier partitions (a
-  table with one row per partition), so no single task sees more than one range of values.
+* ``dense_rank`` ranks all distinct values. They are range-partitioned and sorted, each
+  value's position being its index inside its partition plus the number of values held by
+  earlier partitions (a table with one row per partition), so no single task sees more than
+  one range of values.
 
 NULL is one value, placed first or last as asked, and the join back uses null-safe
-equality so NULL metrics keep their rank. The ranked rows are persisted first, so the value
-ranking and the join back share one computation of the (usually expensive) aggregate
-instead of running it twice.
+equality so NULL metrics keep their rank. The ranked rows are written once to the shared
+checkpoint folder, so the value ranking and the join back share one computation of the
+(usually expensive) aggregate, and a later call computes it anew from the tables as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +29,6 @@ from roomreel.session import materialize
 _VALUE = "_rank_value"
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Keep the ranked rows (one per group) so the value ranking and the join back read them once.
-
-    The rows are a deterministic aggregate, so a block lost with an executor is simply
-    recomputed; memory pressure spills them to local disk.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _order(col: Column, descending: bool, nulls_first: bool) -> Column:
     if descending:
         return col.desc_nulls_first() if nulls_first else col.desc_nulls_last()
@@ -55,7 +45,7 @@ def _join_back(df: DataFrame, metric: str, ranks: DataFrame, rank_col: str, how:
 def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", descending: bool = True,
                    nulls_first: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``metric`` is among its ``n`` best distinct values, with their dense rank."""
-    df = _shared(df)
+    df = materialize(df, "ranked_rows")
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
     best = values.orderBy(_order(F.col(_VALUE), descending, nulls_first)).limit(n)
     ranked = best.withColumn(
@@ -63,25 +53,17 @@ def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", d
     return _join_back(df, metric, ranked, rank_col, "inner", broadcast_ranks=True)
 
 
-SINGLE_TASK_VALUES = 1_000_000
-
-
 def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: bool = True,
-               nulls_first: bool = False, partitions: int | None = None,
-               single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+               nulls_first: bool = False, partitions: int | None = None) -> DataFrame:
     """Every row of ``df`` with the dense rank of its ``metric`` over the whole DataFrame.
 
-    The distinct values are counted first. Up to ``single_task_values`` of them are ranked by
-    one window (a bounded amount of work for one task); beyond that they are ranked by range
-    partitioning, so the work spreads over ``partitions`` tasks.
+    The distinct values are ranked in ``partitions`` ranges (by default as many as shuffle
+    partitions), so the work spreads over all tasks.
     """
     spark = df.sparkSession
-    df = _shared(df)
+    df = materialize(df, "ranked_rows")
     order = _order(F.col(_VALUE), descending, nulls_first)
     values = df.select(F.col(metric).alias(_VALUE)).distinct()
-    if values.limit(single_task_values + 1).count() <= single_task_values:
-        ranked = values.withColumn(rank_col, F.dense_rank().over(Window.orderBy(order)).cast("long"))
-        return _join_back(df, metric, ranked, rank_col, "left", broadcast_ranks=False)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     positioned = (
@@ -111,7 +93,7 @@ def dense_rank_within(df: DataFrame, partition_by: list[str], metric: str, rank_
     costs as many window rows as it has distinct metric values, not as many rows.
     """
     keys = partition_by + [metric]
-    df = _shared(df)
+    df = materialize(df, "ranked_rows")
     values = df.select(*keys).distinct()
     w = Window.partitionBy(*partition_by).orderBy(_order(F.col(metric), descending, nulls_first))
     ranked = values.withColumn(rank_col, F.dense_rank().over(w).cast("long"))

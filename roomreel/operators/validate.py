@@ -25,14 +25,18 @@ from pyspark.sql import functions as F
 
 WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 ISO_DATETIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                r"(?:[Tt ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,6})?)?"
-                r"(?:Z|z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+                r"(?:[Tt ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
+                r"(?:Z|z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])?)?$")
 JSON_SPACE_THEN_OBJECT = r"^[ \t\r\n]*\{"
 EPOCH_MILLIS_ABOVE = 2e10
+# Microseconds from 1970 to the first and the last moment of the years 1 to 9999.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def parse_payloads(records: DataFrame) -> DataFrame:
     """Add ``doc`` (the payload as VARIANT, NULL if not valid JSON) and ``is_object``."""
+    # An object that repeats a key is valid JSON; its last value counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("payload"))
     return records.withColumn("doc", doc).withColumn(
         "is_object", doc.isNotNull() & F.regexp_like(F.col("payload"), F.lit(JSON_SPACE_THEN_OBJECT)))
@@ -56,13 +60,12 @@ def _extract_fields(parsed: DataFrame) -> DataFrame:
 
 def whole_number_value(v: Column, kind: Column) -> Column:
     """The bigint value of an integer-like JSON field, NULL when it is not one."""
-    as_decimal = F.try_variant_get(v, "$", "decimal(38,9)")
     as_double = F.try_variant_get(v, "$", "double")
     text = F.trim(F.try_variant_get(v, "$", "string"))
     text_number = F.regexp_replace(text, r"\.0*$", "").try_cast("decimal(38,0)")
     return (
         F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when(kind.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)), as_decimal.try_cast("bigint"))
+        .when(kind.startswith("DECIMAL") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), text_number.try_cast("bigint"))
         .when((kind == "DOUBLE") & (as_double == F.floor(as_double)), as_double.try_cast("bigint"))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
         .when((kind == "STRING") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), text_number.try_cast("bigint"))
@@ -79,7 +82,8 @@ def _iso_timestamp(text: Column) -> Column:
     split = r"^(.*?)(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
     local = F.regexp_extract(text, split, 1)
     offset = F.regexp_extract(text, split, 2)
-    parsed = F.upper(F.regexp_replace(local, ",", ".")).try_cast("timestamp_ntz")
+    micros = F.regexp_replace(F.regexp_replace(local, ",", "."), r"(\.[0-9]{6})[0-9]+$", "$1")
+    parsed = F.upper(micros).try_cast("timestamp_ntz")
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(offset, "[^0-9]", "")
     offset_minutes = F.when(offset.isin("", "Z", "z"), F.lit(0)).otherwise(
@@ -92,7 +96,8 @@ def _epoch_timestamp(v: Column) -> Column:
                         F.try_variant_get(v, "$", "double").cast("decimal(38,9)"))
     micros = F.when(F.abs(number) > F.lit(EPOCH_MILLIS_ABOVE), number * 1000).otherwise(number * 1_000_000)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.round(micros, 0).try_cast("bigint"), epoch)
+    in_calendar = micros.between(FIRST_MICROS, LAST_MICROS)
+    return F.when(in_calendar, F.timestamp_add("MICROSECOND", F.round(micros, 0).try_cast("bigint"), epoch))
 
 
 def birthday_value(v: Column, kind: Column) -> Column:
@@ -152,33 +157,6 @@ def typed_intake(parsed: DataFrame) -> DataFrame:
     )
 
 
-def typed_rooms(parsed: DataFrame) -> DataFrame:
-    """Room object records with typed ``id``, ``name`` and ``reason`` (NULL when accepted)."""
-    return typed_intake(parsed.where(F.col("kind") == "room")).where(F.col("is_object")).select(
-        "source_file", "entry_no", "kind", "payload", "id", "name", "reason")
-
-
-def typed_students(parsed: DataFrame) -> DataFrame:
-    """Student object records with the five typed fields and ``reason`` (NULL when accepted)."""
-    return typed_intake(parsed.where(F.col("kind") == "student")).where(F.col("is_object")).select(
-        "source_file", "entry_no", "kind", "payload", "id", "name", "birthday", "sex", "room", "reason")
-
-
-def accepted_rooms(parsed: DataFrame) -> DataFrame:
-    return typed_rooms(parsed).where(F.col("reason").isNull()).select("source_file", "entry_no", "id", "name")
-
-
-def accepted_students(parsed: DataFrame) -> DataFrame:
-    return typed_students(parsed).where(F.col("reason").isNull()).select(
-        "source_file", "entry_no", "id", "name", "birthday", "sex", "room")
-
-
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """Object records failing type validation, with the unchanged payload and a reason."""
-    return typed_intake(parsed).where(F.col("is_object") & F.col("reason").isNotNull()).select(
-        "source_file", "entry_no", "kind", "payload", "reason")
-
-
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """Files holding any payload that is not a JSON object, with the first such entry."""
     return (

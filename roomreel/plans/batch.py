@@ -9,15 +9,20 @@ remaining reports still run. The status table returned is one row per report.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomreel.plans import housing, rental
+from roomreel.session import materialize
 from roomreel.sinks.export import SUPPORTED_FORMATS, export
 from roomreel.sources.tables import HOUSING_TABLES, RENTAL_TABLES, Tables
 
+LOG = logging.getLogger(__name__)
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -43,6 +48,13 @@ RENTAL_REPORT_NAMES = [
 ]
 
 
+def _computed(report: DataFrame) -> DataFrame:
+    """The finished rows in their order, so that a report that fails leaves its earlier file alone."""
+    place = "_place"
+    rows = materialize(report.withColumn(place, F.monotonically_increasing_id()), "report")
+    return rows.orderBy(place).drop(place)
+
+
 def run_reports(spark: SparkSession, reports: list[tuple[str, Callable[[], DataFrame]]], fmt: str,
                 output: str) -> DataFrame:
     """Build and export each named report to ``<output>/<name>.<fmt>``; one status row per report."""
@@ -54,9 +66,10 @@ def run_reports(spark: SparkSession, reports: list[tuple[str, Callable[[], DataF
             rows.append((name, path, "failed", None))
             continue
         try:
-            written = export(build(), fmt, path)
+            written = export(_computed(build()), fmt, path)
             rows.append((name, path, "ok", written))
         except Exception:
+            LOG.exception("report %s failed", name)
             rows.append((name, path, "failed", None))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 

@@ -11,7 +11,6 @@ The other functions expose single steps of the same rules for inspection.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +20,14 @@ from roomreel.sinks.housing_store import HousingStore
 
 
 def typed_intake_records(records: DataFrame) -> DataFrame:
-    """Every intake row parsed and typed once, kept for the filters that follow.
+    """Every intake row parsed and typed once, also for the filters that follow.
 
     Filters on the typed columns (accepted, rejected) would otherwise be pushed below the
-    projection and parse every payload again for each rule they test; the persisted typed
-    rows stop that, and the typing is deterministic, so a lost block is simply recomputed.
+    projection and parse every payload again for each rule they test. Exploding an array of
+    the one typed row stops that.
     """
-    return lp.typed_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = lp.typed_records(records)
+    return typed.select(F.explode(F.array(F.struct(*typed.columns))).alias("typed")).select("typed.*")
 
 
 def validate_room_records(records: DataFrame) -> DataFrame:

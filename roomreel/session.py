@@ -62,15 +62,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/{WORK_SUBDIR}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` if it is local, else ``None``."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and return it read back.
 

@@ -37,7 +37,7 @@ def _json_object(df: DataFrame) -> Column:
     for field in df.schema.fields:
         value = json_value(F.col(f"`{field.name}`"), field.dataType)
         wrapped = F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"})
-        text = F.regexp_replace(F.substring(wrapped, 6, 1 << 30), r"\}$", "")
+        text = F.regexp_replace(F.substr(wrapped, F.lit(6)), r"\}$", "")
         members.append(F.concat(F.lit("    " + json.dumps(field.name, ensure_ascii=False) + ": "), text))
     return F.concat(F.lit("  {\n"), F.concat_ws(",\n", *members), F.lit("\n  }"))
 

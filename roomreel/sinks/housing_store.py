@@ -100,8 +100,12 @@ class HousingStore:
         return self.spark.read.schema(_with_run(COMMIT_SCHEMA)).option("basePath", path).parquet(path).select(
             "run").distinct()
 
+    def committed(self, run: str) -> bool:
+        """Whether the run's marker row is written; a folder alone may be left from a stopped write."""
+        return not self.committed_runs().where(F.col("run") == run).isEmpty()
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self._path("_commits", BASE_RUN))
+        return self.committed(BASE_RUN)
 
     def create(self, base_tables_dir: str | None = None) -> bool:
         """Create the store when absent, starting from the ``rooms`` and ``students`` tables of

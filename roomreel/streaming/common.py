@@ -18,10 +18,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files arriving in ``feed_dir``, oldest first, ``files_per_batch`` at a time."""
+    """Stream the Parquet files arriving in ``feed_dir``, oldest first, ``files_per_batch`` at a time.
+
+    A file counts however old it is; by default Spark would ignore files dated a week before the newest.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxFileAge", "36500d")
         .parquet(feed_dir)
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomreel.plans.intake import load_into
-from roomreel.sinks.housing_store import HousingStore, path_exists
+from roomreel.sinks.housing_store import HousingStore
 from roomreel.sources.tables import INTAKE_SCHEMA
 from roomreel.streaming.common import feed_stream
 
@@ -22,7 +22,7 @@ def start_intake_load(spark: SparkSession, feed_dir: str, store: HousingStore, c
                       files_per_batch: int = 1) -> StreamingQuery:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id:012d}"
-        if path_exists(spark, f"{store.root}/_commits/run={run}"):
+        if store.committed(run):
             return
         load_into(store, batch, run=run)
 

@@ -1,4 +1,4 @@
-"""Dense ranks: both the single-window and the range-partitioned paths agree with a plain window."""
+"""Dense ranks agree with a plain window and follow changes of the tables."""
 
 from __future__ import annotations
 
@@ -17,15 +17,14 @@ ROWS = [(i, random.choice([None, 0, 1, 2, 2, 3, 5, 8, 8, 13]) if i % 7 else None
 
 @pytest.mark.parametrize("descending", [True, False])
 @pytest.mark.parametrize("nulls_first", [True, False])
-@pytest.mark.parametrize("single_task_values", [0, 1_000])
-def test_dense_rank_matches_window(spark, descending, nulls_first, single_task_values):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_dense_rank_matches_window(spark, descending, nulls_first, partitions):
     df = spark.createDataFrame(ROWS, "id long, m long").repartition(5)
     col = F.col("m")
     order = (col.desc_nulls_first() if nulls_first else col.desc_nulls_last()) if descending else (
         col.asc_nulls_first() if nulls_first else col.asc_nulls_last())
     want = {r.id: r.r for r in df.withColumn("r", F.dense_rank().over(Window.orderBy(order))).collect()}
-    got = {r.id: r.r for r in dense_rank(df, "m", "r", descending, nulls_first, partitions=4,
-                                         single_task_values=single_task_values).collect()}
+    got = {r.id: r.r for r in dense_rank(df, "m", "r", descending, nulls_first, partitions=partitions).collect()}
     assert got == want
 
 
@@ -43,3 +42,11 @@ def test_dense_rank_within_groups(spark):
     want = {r.id: r.r for r in df.withColumn("r", F.dense_rank().over(w)).collect()}
     got = {r.id: r.r for r in dense_rank_within(df, ["g"], "m", "r").collect()}
     assert got == want
+
+
+def test_ranking_sees_changed_tables(spark, scratch):
+    path = f"{scratch}/spend"
+    spark.createDataFrame([("a", 1), ("b", 2)], "name string, n long").write.parquet(path)
+    assert top_dense_rank(spark.read.parquet(path), "n", 1).first().name == "b"
+    spark.createDataFrame([("a", 5), ("b", 2)], "name string, n long").write.mode("overwrite").parquet(path)
+    assert top_dense_rank(spark.read.parquet(path), "n", 1).first().name == "a"

@@ -20,10 +20,6 @@ CASES = {
     "films_per_category": (jobs.films_per_category, rental.FILMS_PER_CATEGORY_SQL),
     "unstocked_films": (jobs.unstocked_films, rental.UNSTOCKED_FILMS_SQL),
     "film_rental_counts": (jobs.film_rental_counts, rental.FILM_RENTAL_COUNTS_SQL),
-    "most_rented_actors": (jobs.most_rented_actors, rental.MOST_RENTED_ACTORS_SQL),
-    "actor_rental_ranking": (jobs.actor_rental_ranking, rental.ACTOR_RENTAL_RANKING_SQL),
-    "top_revenue_category": (jobs.top_revenue_category, rental.TOP_REVENUE_CATEGORY_SQL),
-    "category_revenue_ranking": (jobs.category_revenue_ranking, rental.CATEGORY_REVENUE_RANKING_SQL),
     "monthly_revenue_by_category": (jobs.monthly_revenue_by_category, rental.MONTHLY_REVENUE_BY_CATEGORY_SQL),
     "top_actors_in_category": (jobs.top_actors_in_category, rental.TOP_ACTORS_IN_CATEGORY_SQL),
     "actor_category_appearances": (jobs.actor_category_appearances, rental.ACTOR_CATEGORY_APPEARANCES_SQL),

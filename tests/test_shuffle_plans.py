@@ -20,8 +20,6 @@ CASES = {
     "category_hours_by_city": (jobs.category_hours_by_city, rental.CATEGORY_HOURS_BY_CITY_SQL),
     "top_category_by_city_hours": (jobs.top_category_by_city_hours, rental.TOP_CATEGORY_BY_CITY_HOURS_SQL),
     "revenue_by_city": (jobs.revenue_by_city, rental.REVENUE_BY_CITY_SQL),
-    "category_revenue_ranking": (jobs.category_revenue_ranking, rental.CATEGORY_REVENUE_RANKING_SQL),
-    "actor_rental_ranking": (jobs.actor_rental_ranking, rental.ACTOR_RENTAL_RANKING_SQL),
     "renter_activity": (jobs.renter_activity, rental.RENTER_ACTIVITY_SQL),
     "reference_integrity_report": (jobs.reference_integrity_report, quality.REFERENCE_INTEGRITY_REPORT_SQL),
     "late_rental_arrivals": (jobs.late_rental_arrivals, quality.LATE_RENTAL_ARRIVALS_SQL),
