@@ -129,11 +129,12 @@ def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: Data
 
     # Only records that share an id with one naming an unknown room can decide more failures.
     bad = materialize(bad.select("id", "source_file", "entry_no", "room"), "unknown_rooms")
-    disputed = materialize(student_cands.select("id", "source_file").join(
-        bad.select("id").distinct(), "id", "left_semi"), "disputed_students")
+    unsettled = not bad.isEmpty()
+    disputed = student_cands.select("id", "source_file").join(bad.select("id").distinct(), "id", "left_semi")
+    disputed = materialize(disputed, "disputed_students") if unsettled else disputed
 
     failed, size, rounds = intrinsic, intrinsic.count(), 0
-    while True:
+    while unsettled:
         rounds += 1
         first = _earliest_loading(disputed, failed)
         live_bad = bad.join(first, "id", "left").where(
