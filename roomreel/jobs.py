@@ -10,6 +10,7 @@ session's shared checkpoint folder unless a target is given.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from roomreel.plans import approx, batch, housing, intake, model, quality, renta
 from roomreel.session import materialize, new_work_dir
 from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
+from roomreel.sources.intake_files import read_intake_files
 from roomreel.sources.tables import Tables, create_tables
 
 RENTAL_COLS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
@@ -447,13 +449,27 @@ def rental_report_batch(spark: SparkSession, tables_dir: str, fmt: str = "json",
 
 
 def housing_run(spark: SparkSession, tables_dir: str, fmt: str = "json", output: str | None = None,
-                as_of: dt.date | str | None = None, store_root: str | None = None) -> DataFrame:
-    """Load the intake files, then export the four housing reports over the loaded tables."""
+                as_of: dt.date | str | None = None, store_root: str | None = None,
+                room_files: str | None = None, student_files: str | None = None,
+                named_sql: list[tuple[str, str]] | None = None, params: dict | None = None) -> DataFrame:
+    """Load the intake files, then export reports over the loaded tables; one status row per report.
+
+    The intake is the stored ``intake_records`` table, or the JSON array files at ``room_files`` and
+    ``student_files`` (a file or a folder each) when either is given. Tables that ``tables_dir`` lacks
+    start empty. The reports are the four housing reports, or the caller's ``named_sql``: pairs of a
+    name and a SELECT over ``rooms`` and ``students``, with ``params`` bound.
+    """
     work = new_work_dir(spark, "housing_run")
+    output = output or f"{work}/reports"
     store = seeded_store(spark, tables_dir, store_root or f"{work}/store")
-    intake.load_into(store, _intake(spark, tables_dir))
+    files = [read_intake_files(spark, path, kind) for path, kind in ((room_files, "room"), (student_files, "student"))
+             if path is not None]
+    intake.load_into(store, reduce(DataFrame.unionByName, files) if files else _intake(spark, tables_dir))
+    if named_sql is not None:
+        batch.register_store(store)
+        return batch.run_named_queries(spark, named_sql, fmt, output, params)
     reports = batch.housing_reports(store.rooms(), store.students(), resolve_as_of(spark, as_of))
-    return batch.run_reports(spark, reports, fmt, output or f"{work}/reports")
+    return batch.run_reports(spark, reports, fmt, output)
 
 
 DEFAULT_SQL = """

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from roomreel.plans import housing, rental
 from roomreel.session import materialize
 from roomreel.sinks.export import SUPPORTED_FORMATS, export
+from roomreel.sinks.housing_store import HousingStore
 from roomreel.sources.tables import HOUSING_TABLES, RENTAL_TABLES, Tables
 
 LOG = logging.getLogger(__name__)
@@ -135,6 +136,13 @@ def register_tables(spark: SparkSession, tables_dir: str, names=HOUSING_TABLES +
     register_sql_functions(spark)
 
 
+def register_store(store: HousingStore) -> None:
+    """Expose the loaded tables of a housing store as ``rooms`` and ``students`` to caller SQL."""
+    store.rooms().createOrReplaceTempView("rooms")
+    store.students().createOrReplaceTempView("students")
+    register_sql_functions(store.spark)
+
+
 def sql_query(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
     """Run a caller's SELECT in Spark SQL, with ``:name`` parameters bound from ``params``."""
     return spark.sql(query, args=params or None)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomreel.sources.tables import ROOMS_SCHEMA, STUDENTS_SCHEMA
+from roomreel.sources.tables import ROOMS_SCHEMA, STUDENTS_SCHEMA, table_path
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -89,8 +89,8 @@ class HousingStore:
         else:
             out = self.spark.createDataFrame([], schema)
         base = self._base_dir() if table in ("rooms", "students") else None
-        if base is not None:
-            out = self.spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet").select(*cols).unionByName(out)
+        if base is not None and path_exists(self.spark, table_path(base, table)):
+            out = self.spark.read.parquet(table_path(base, table)).select(*cols).unionByName(out)
         return out
 
     def committed_runs(self) -> DataFrame:
@@ -109,8 +109,8 @@ class HousingStore:
 
     def create(self, base_tables_dir: str | None = None) -> bool:
         """Create the store when absent, starting from the ``rooms`` and ``students`` tables of
-        ``base_tables_dir`` (read in place, never copied) or from empty tables; leave an existing
-        store untouched."""
+        ``base_tables_dir`` (read in place, never copied) or from empty tables, also where that
+        folder lacks one; leave an existing store untouched."""
         if self.exists():
             return False
         if base_tables_dir is not None:

@@ -3,32 +3,69 @@
 Each intake file is one JSON array of flat objects. A JSON array cannot be split, so one
 task reads one whole file and parallelism comes from the number of files. The result has
 the shape of the ``intake_records`` table -- ``source_file, entry_no, kind, payload`` --
-so the same validation and load plan serve files on disk and staged records. A file that
-is not a valid JSON array becomes a single row holding its raw text, which the validation
-flags as unreadable, failing that file's load and nothing else.
+so the same validation and load plan serve files on disk and staged records. A payload is
+the element's text exactly as it stands in the file. A file that is not a valid JSON array
+becomes a single row without a payload, which the validation flags as unreadable, failing
+that file's load and nothing else. An empty array has no rows.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_GAP = re.compile(r"[ \t\r\n]*")
+_ELEMENTS_PER_BATCH = 10_000
+
+
+def element_spans(text: str) -> list[tuple[int, int]] | None:
+    """Start and end of every element of a JSON array; None if the text is not one."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    at = _GAP.match(text).end()
+    if not text.startswith("[", at):
+        return None
+    at, spans = _GAP.match(text, at + 1).end(), []
+    closed = text.startswith("]", at)
+    while not closed:
+        try:
+            end = decoder.raw_decode(text, at)[1]
+        except (ValueError, RecursionError):
+            return None
+        spans.append((at, end))
+        at = _GAP.match(text, end).end()
+        closed = text.startswith("]", at)
+        if not closed:
+            if not text.startswith(",", at):
+                return None
+            at = _GAP.match(text, at + 1).end()
+    return spans if _GAP.match(text, at + 1).end() == len(text) else None
+
+
+def _split_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, value in zip(*batch.columns):
+            text = value.as_py()
+            spans = element_spans(text)
+            for first in range(0, 1 if spans is None else len(spans), _ELEMENTS_PER_BATCH):
+                part = [None] if spans is None else [
+                    text[start:end] for start, end in spans[first:first + _ELEMENTS_PER_BATCH]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([name.as_py()] * len(part), pa.string()),
+                    pa.array(range(first, first + len(part)), pa.int64()), pa.array(part, pa.string())],
+                    names=["source_file", "entry_no", "payload"])
+
 
 def read_intake_files(spark: SparkSession, path: str, kind: str, relative_to: str | None = None) -> DataFrame:
-    """Read every JSON file under ``path`` as intake records of ``kind`` (``room`` or ``student``)."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
-    )
-    name = F.col("file_path")
+    """Read the JSON file ``path``, or every one below it, as intake records of ``kind`` (``room`` or ``student``)."""
+    name = F.col("_metadata.file_path")
     if relative_to:
         name = F.substring_index(name, relative_to.rstrip("/") + "/", -1)
-    doc = F.try_parse_json("text")
-    is_array = doc.isNotNull() & F.regexp_like(F.col("text"), F.lit(r"^[ \t\r\n]*\["))
-    parsed = raw.select(name.alias("source_file"), "text", doc.alias("doc"), is_array.alias("is_array"))
-    arrays = parsed.where("is_array").selectExpr(
-        "source_file", "inline(transform(cast(doc AS ARRAY<VARIANT>), (e, i) -> "
-        "named_struct('entry_no', CAST(i AS BIGINT), 'payload', to_json(e))))")
-    broken = parsed.where(~F.col("is_array")).select(
-        "source_file", F.lit(0).cast("long").alias("entry_no"), F.col("text").alias("payload"))
-    return arrays.unionByName(broken).select("source_file", "entry_no", F.lit(kind).alias("kind"), "payload")
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        name.alias("source_file"), "value")
+    elements = files.mapInArrow(_split_arrays, "source_file string, entry_no long, payload string")
+    return elements.select("source_file", "entry_no", F.lit(kind).alias("kind"), "payload")
