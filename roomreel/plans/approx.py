@@ -1,8 +1,7 @@
 """Approximate rental statistics built from mergeable sketches.
 
-Distinct renters are counted with HyperLogLog sketches: one sketch per film is built next
-to the data, the small sketches are joined to the category names and merged per name, so
-the fan-out from films to categories moves sketches instead of rental rows. Quantiles use
+Distinct renters are counted with HyperLogLog sketches: each task builds one sketch per
+category name next to the data, and only those few sketches are shuffled. Quantiles use
 Spark's Greenwald-Khanna summary (``percentile_approx``), whose partial summaries also
 merge map-side. Every estimate has a stated error bound; the sets of groups are exact.
 """
@@ -24,15 +23,12 @@ DISTINCT_RSD = 0.01
 def approx_distinct_renters_by_category(rental: DataFrame, inventory: DataFrame, film: DataFrame,
                                         film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Per category name: estimated distinct renters among its attributed rentals."""
-    per_film = (
-        rental_films(distinct_rentals(rental).select("rental_id", "inventory_id", "customer_id"), inventory)
-        .groupBy("film_id").agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("sketch"))
-    )
+    renters = rental_films(distinct_rentals(rental).select("rental_id", "inventory_id", "customer_id"), inventory)
     names = film_category_names(film, film_category, category).select("film_id", "category_name")
     return (
-        per_film.join(names, "film_id")
+        renters.join(names, "film_id")
         .groupBy(F.col("category_name").alias("name"))
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("renters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).cast("long").alias("renters"))
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.dates import MICROS_PER_DAY, elapsed_hours, elapsed_micros
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
+from roomreel.session import materialize
 
 FEATURES = ["rentals", "films", "days_since_last", "active_days", "unreturned", "mean_hours", "payments",
             "total_paid"]
@@ -70,6 +71,7 @@ def inactive_renter_model(renter: DataFrame, rental: DataFrame, inventory: DataF
         "split", F.when(F.col("label").isNull(), F.lit("unlabelled"))
         .when(F.pmod(F.xxhash64("customer_id"), F.lit(100)) < HELD_OUT_PERCENT, F.lit("held_out"))
         .otherwise(F.lit("train")))
+    labelled = materialize(labelled, "renter_features")
     train = labelled.where(F.col("split") == "train")
     positives = train.agg(F.avg("label")).scalar()
     weighted = train.withColumn(

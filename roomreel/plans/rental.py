@@ -200,10 +200,12 @@ def _city_category_micros(renter: DataFrame, rental: DataFrame, inventory: DataF
     Rentals are first summed per (renter, film): a hot renter account becomes one row per
     film before the renter join, so that join cannot be skewed by it.
     """
-    per_customer_film = rental_hours_by_customer_film(distinct_rentals(rental), inventory)
     homes = renter.select("customer_id", "city")
     if city_filter is not None:
         homes = homes.where(city_filter)
+        # Rentals of other cities are left out before they are deduplicated and grouped.
+        rental = rental.join(homes.select("customer_id"), "customer_id", "left_semi")
+    per_customer_film = rental_hours_by_customer_film(distinct_rentals(rental), inventory)
     names = film_category_names(film, film_category, category)
     return (
         per_customer_film.join(homes, "customer_id")
