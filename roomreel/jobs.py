@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roomreel.functions.dates import resolve_as_of
 from roomreel.functions.values import json_value, xml_value
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
-from roomreel.plans import approx, batch, housing, intake, model, quality, rental
+from roomreel.plans import approx, batch, housing, intake, model, movements, quality, rental
 from roomreel.session import materialize, new_work_dir
 from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
@@ -207,6 +207,40 @@ def store_monthly_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rental.store_monthly_rentals(t.get("rental"), t.get("inventory"))
 
 
+def store_staff_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and money taken per store, staff member and calendar month."""
+    t = _t(spark, tables_dir)
+    return movements.store_staff_monthly_revenue(t.get("payment"), t.get("rental"), t.get("inventory"))
+
+
+def renter_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many renters come back in the months after their first rental, by the month they started."""
+    return movements.renter_retention(_t(spark, tables_dir).get("rental"))
+
+
+def linked_renter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of renter accounts that share addresses or e-mails, directly or through others."""
+    return movements.linked_renter_accounts(_t(spark, tables_dir).get("renter"))
+
+
+def store_demand_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 10, 7),
+                          weeks: int = 12) -> DataFrame:
+    """Expected rentals per store and week from ``cutoff`` (a Monday) on."""
+    t = _t(spark, tables_dir)
+    return movements.store_demand_forecast(t.get("rental"), t.get("inventory"), cutoff, weeks)
+
+
+def room_overbooking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full every room is against its capacity, and by how many students it is overbooked."""
+    t = _t(spark, tables_dir)
+    return movements.room_overbooking(t.get("rooms"), t.get("students"), t.get("room_capacity"))
+
+
+def room_move_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students who changed rooms between two housing loads, from where to where."""
+    return movements.room_move_history(_t(spark, tables_dir).get("student_listings"))
+
+
 def rental_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact fractional hours of each distinct rental (negative if returned early, NULL if never)."""
     return rental.rental_hours(_t(spark, tables_dir).get("rental"))

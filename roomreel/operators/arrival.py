@@ -30,7 +30,8 @@ def running_max_before(df: DataFrame, value: str, order_by: list[str], out: str
     """
     spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Whole ranges are dealt to tasks by hash, which evens out only with several for each task.
+        partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
     # The partition of every row must be the same for the per-partition maxima and for the
     # rows they are joined back to, so the range-partitioned rows are written once.

@@ -257,19 +257,20 @@ def revenue_by_city(payment: DataFrame, renter: DataFrame) -> DataFrame:
 def renter_activity(renter: DataFrame, rental: DataFrame, inventory: DataFrame, payment: DataFrame) -> DataFrame:
     """Per renter: rentals, distinct films, first and last rental time, and exact total paid."""
     rentals = distinct_rentals(rental).select("rental_id", "inventory_id", "customer_id", "rental_date")
-    films = (
-        rentals.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .select("customer_id", "film_id").distinct()
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+    # One row for each renter and film; rentals of unknown copies share a null film, which isn't counted.
+    per_film = (
+        rentals.join(inventory.select("inventory_id", "film_id"), "inventory_id", "left")
+        .groupBy("customer_id", "film_id").agg(
+            F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"),
+            F.max("rental_date").alias("last_rental"))
     )
-    per_customer = rentals.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"),
-        F.max("rental_date").alias("last_rental"))
+    per_customer = per_film.groupBy("customer_id").agg(
+        F.sum("rentals").alias("rentals"), F.count("film_id").alias("films"),
+        F.min("first_rental").alias("first_rental"), F.max("last_rental").alias("last_rental"))
     paid = distinct_payments(payment).groupBy("customer_id").agg(F.sum("amount").alias("total_paid"))
     return (
         renter.select("customer_id")
         .join(per_customer, "customer_id", "left")
-        .join(films, "customer_id", "left")
         .join(paid, "customer_id", "left")
         .select(
             "customer_id",

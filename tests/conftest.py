@@ -14,7 +14,7 @@ import pytest
 from roomreel.session import build_session
 
 TABLES = ["rooms", "students", "intake_records", "category", "film", "film_category", "actor", "film_actor",
-          "inventory", "renter", "rental", "payment"]
+          "inventory", "renter", "rental", "payment", "room_capacity", "student_listings"]
 
 
 def data_root() -> str:
