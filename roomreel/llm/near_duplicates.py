@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomreel.llm.columns import add_columns
+from roomreel.operators.components import connected_components
 from roomreel.session import materialize
 
 SHINGLE = 5
@@ -210,34 +211,6 @@ def links(docs: DataFrame, met: DataFrame) -> DataFrame:
     return edges.filter("node <> root").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (the smallest node it is connected with) for every node of ``edges``.
-
-    Each round hangs the larger neighbours of a node, then its smaller ones, on the smallest, until
-    every component is a star. Only minima are gathered by node, so a node with many edges is no
-    burden.
-    """
-    def hang(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        return pairs.join(least.withColumn("least", F.least("a", "least")), "a")
-
-    def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    pairs = edges.select(F.greatest("node", "root").alias("a"), F.least("node", "root").alias("b")).filter("a <> b").distinct()
-    pairs = materialize(pairs, "components")
-    before, now = None, state(pairs)
-    while now != before and now[0]:
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = hang(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        smaller = hang(larger)
-        smaller = smaller.select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
-                                                   F.struct("a", F.col("least").alias("b")))).alias("x")).select("x.*")
-        pairs = materialize(smaller.filter("a <> b").distinct(), "components")
-        before, now = now, state(pairs)
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -253,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = usable.groupBy(*sets).agg(F.min("doc_id").alias("class_id"))
     firsts = usable.select("doc_id", "pairs").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     met = gatherings(firsts)
-    joined = components(links(docs, met))
+    joined = connected_components(links(docs, met))
     named = classes.join(joined, classes["class_id"] == joined["node"], "left").select(
         *sets, F.coalesce("root", "class_id").alias("component_id"))
     rows = profiled.select("doc_id", *sets).join(named, sets, "left")
