@@ -25,6 +25,7 @@ REPEAT_LIMIT = 1000
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: ``head`` then ``body``; matches whose body is shorter than ``min_body`` are dropped.
+    With a ``min_body`` of 0 the head alone is a match, and the body only extends it.
 
     Patterns know literals, ``\\xHH``, ``[...]`` classes, ``(a|b)``, and ``? * + {n} {n,} {n,m}``.
     ``any_case`` makes letters of the head match in either case. Prefer ``min_body`` to a counted
@@ -38,6 +39,15 @@ class Rule:
     any_case: bool = False
 
 
+_BREAK = r"(\x0D?\x0A|(\\r)?\\n)"  # a line break, also one written as an escape in a string
+_KEY_LABEL = "([A-Z]+ )*PRIVATE KEY-----"
+#: What follows the first line of a private key: all up to its last line, if no sentence ends in between.
+_WHOLE_KEY = r"((-?-?-?-?)([\x00-,/-\xFF]|\x2E+[!-,/-\xFF]))*-----END " + _KEY_LABEL
+#: Without a last line: header fields, long base64 runs, and a shorter one that fills the rest of its line.
+_CUT_KEY = (rf"(({_BREAK}[A-Z][A-Za-z]*-[A-Za-z-]+:[\x00-\x09\x0B\x0C\x0E-[\x5D-\xFF]*)+{_BREAK}?)?"
+            r"""(([\x20\x09\x0D\x0A"',>#*|]|\\[nrt])+[A-Za-z0-9+/]{32,}=*)*"""
+            rf"""({_BREAK}[\x20\x09]*[A-Za-z0-9+/]+(=+|["']|{_BREAK}))?""")
+
 #: Assignments of a password or key, cloud access keys and long hexadecimal strings, then tokens of
 #: common services, signed web tokens and private keys.
 RULES = (
@@ -47,7 +57,7 @@ RULES = (
     Rule("github", "", "gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", "", "xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("jwt", "", r"eyJ[A-Za-z0-9_-]+\x2EeyJ[A-Za-z0-9_-]+\x2E[A-Za-z0-9_-]+", 40),
-    Rule("private_key", "", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN " + _KEY_LABEL, f"({_WHOLE_KEY}|{_CUT_KEY})", 0),
 )
 
 
@@ -248,7 +258,11 @@ def automaton(trees: list[tuple], backwards: bool = False, anywhere: bool = Fals
 
 
 def _longest(machine: Automaton, data: bytes, start: int) -> int:
-    """The end of the longest match at ``start``."""
+    """The end of the longest match at ``start``.
+
+    The end of the text counts as a line break, and line breaks at the end of a match are not part
+    of it. So a pattern can ask for the end of a line.
+    """
     state, end = 0, start
     for at in range(start, len(data)):
         state = machine.moves[state + data[at]]
@@ -256,6 +270,11 @@ def _longest(machine: Automaton, data: bytes, start: int) -> int:
             break
         if state in machine.accepts:
             end = at + 1
+    else:
+        if machine.moves[state + ord("\n")] in machine.accepts:
+            end = len(data)
+    while end > start and data[end - 1] in b"\r\n":
+        end -= 1
     return end
 
 
@@ -266,7 +285,8 @@ class Scanner:
         self.rules = rules
         heads = [parse(rule.head, rule.any_case) for rule in rules]
         trees = [("seq", [head, parse(rule.body)]) for head, rule in zip(heads, rules)]
-        self.starts = automaton(trees, backwards=True, anywhere=True)
+        begins = [tree if rule.min_body else head for tree, head, rule in zip(trees, heads, rules)]
+        self.starts = automaton(begins, backwards=True, anywhere=True)
         self.heads = [automaton([head]) for head in heads]
         self.whole = [automaton([tree]) for tree in trees]
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import random
 import re
 
 import pytest
@@ -44,6 +46,29 @@ def test_secrets_equal_regular_expressions(docs):
     assert cleaned[0] is None and cleaned[1] == "" and cleaned[8] == '[secret]"' and "hunter22" not in cleaned[9]
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made up for the test: random bytes in the form of a key.
+    body = base64.b64encode(random.Random(5).randbytes(600)).decode()
+    lines = [body[i:i + 64] for i in range(0, len(body), 64)]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    whole = "\n".join([first, *lines, last])
+    texts = {
+        f"a\n{whole}\nb. c": "a\n[secret]\nb. c",
+        f"{whole}\n{whole}\nb": "[secret]\n[secret]\nb",
+        "\r\n".join([first, *fields, *lines, last, "b"]): "[secret]\r\nb",
+        '{"key": "' + whole.replace("\n", "\\n") + '\\n"}': '{"key": "[secret]\\n"}',
+        " ".join([first, *lines, last, "b"]): "[secret] b",
+        "\n".join([first, *lines[:-1], "Plain words follow. So do more."]): "[secret]\nPlain words follow. So do more.",
+        "\n".join([first, *fields, *lines, "Plain words."]): "[secret]\nPlain words.",
+        f"Keys begin with {first} in a file. They end with {last} there.":
+            f"Keys begin with [secret] in a file. They end with {last} there.",
+    } | {whole[:n]: "[secret]" for n in range(len(first), len(whole) - len(last), 7)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    cleaned = {r.doc_id: r.text for r in secret_scan.redact(docs, "[secret]").collect()}
+    assert [cleaned[i].rstrip("\n") for i in range(len(texts))] == list(texts.values())
+
+
 def test_passages_are_found_with_their_places(spark, docs):
     words = [f"w{i}" for i in range(40)]
     items = spark.createDataFrame([(1, " ".join(words[:15])), (2, "Short one"), (3, None), (None, ""), (1, " ".join(words[:15]))],
