@@ -7,6 +7,10 @@ bits, then in some substring they differ in at most ``radius / substrings`` bits
 probing each substring index that far finds every code within the radius. The vectors found are
 then ranked by their exact cosine.
 
+The radius suits most vectors. Queries with too few vectors inside, such as isolated ones in a table
+of tight clusters, are searched again in the ring up to twice the radius, and so on until they have
+enough or the ring reaches the longest distance.
+
 The queries are a stated set. They are sent to all batches in blocks of bounded size, and each
 batch answers with its best few, so neither vectors nor buckets are ever shuffled or gathered.
 """
@@ -19,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +55,7 @@ def usable(vector: Column) -> Column:
 
 @dataclass
 class CodeModel:
-    """Directions whose signs are the bits of a code, and the radius to search."""
+    """Directions whose signs are the bits of a code, and the radius to search first."""
 
     directions: np.ndarray
     radius: int
@@ -104,18 +109,20 @@ class BatchIndex:
             values, counts = np.unique(part, return_counts=True)
             self.tables.append((order, values, counts))
 
-    def within_radius(self, code: np.ndarray) -> np.ndarray:
-        """Rows whose code differs in at most ``radius`` bits."""
-        flips = self.model.radius // len(self.tables)
+    def within(self, code: np.ndarray, beyond: int, radius: int) -> np.ndarray:
+        """Rows whose code differs in more than ``beyond`` and at most ``radius`` bits."""
+        flips = radius // len(self.tables)
         met = np.zeros(len(self.ids), bool)
         for (order, values, counts), part in zip(self.tables, code):
             met[order[np.repeat(BITS_SET[values ^ part] <= flips, counts)]] = True
         rows = np.flatnonzero(met)
-        return rows[BITS_SET[self.codes[rows] ^ code].sum(axis=1, dtype=int) <= self.model.radius]
+        distances = BITS_SET[self.codes[rows] ^ code].sum(axis=1, dtype=int)
+        return rows[(distances > beyond) & (distances <= radius)]
 
-    def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the best rows but the query's own, ties to the smaller id."""
-        rows = self.within_radius(code)
+    def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, count: int, beyond: int,
+                radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the best rows in the ring but the query's own, ties to the smaller id."""
+        rows = self.within(code, beyond, radius)
         rows = rows[self.ids[rows] != query_id]
         # Summed row by row, so that equal vectors get equal scores.
         scores = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * np.sqrt((query * query).sum()))
@@ -130,6 +137,7 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, recall: float = RECALL) -> DataFrame:
     """The ``count`` nearest vectors found for each query: query_id, rank (from 1), vec_id, score.
 
+    A query has fewer rows only if the table has fewer candidates.
     Both tables have ``vec_id`` and ``embedding``; other columns don't matter. A row with the
     query's own id is no candidate. Null, zero and non-finite vectors take no part, nor do vectors
     of another length than most, or rows without an id. Equal scores go to the smaller id.
@@ -147,18 +155,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, r
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().combine_chunks()
     model = fit(_matrix(sample["embedding"].combine_chunks(), size), count, recall)
 
+    longest = SUBSTRING * model.codes(np.zeros((1, size))).shape[1]
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     folder = new_work_dir(spark, "neighbours")
     for block in range(blocks):
         part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        if part.num_rows or block == 0:
-            _search(rows, part, model, size, count).write.mode("append").parquet(folder)
+        beyond, radius = -1, model.radius
+        while beyond < longest and (part.num_rows or block == 0 and beyond < 0):
+            _search(rows, part, model, size, count, beyond, radius).write.mode("append").parquet(folder)
+            enough = spark.read.schema(FOUND).parquet(folder).groupBy("query_id").count().filter(F.col("count") >= count)
+            part = part.filter(pc.invert(pc.is_in(part["vec_id"], enough.select("query_id").toArrow()["query_id"])))
+            beyond, radius = radius, min(max(2 * radius, SUBSTRING), longest)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = spark.read.schema(FOUND).parquet(folder).withColumn("rank", F.row_number().over(best))
     return found.filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(rows: DataFrame, asked: pa.Table, model: CodeModel, size: int, count: int) -> DataFrame:
+def _search(rows: DataFrame, asked: pa.Table, model: CodeModel, size: int, count: int, beyond: int,
+            radius: int) -> DataFrame:
     ids = asked["vec_id"].to_numpy()
     sent = _matrix(asked["embedding"].combine_chunks(), size).astype(np.float64)
 
@@ -168,7 +182,7 @@ def _search(rows: DataFrame, asked: pa.Table, model: CodeModel, size: int, count
             if not batch.num_rows:
                 continue
             index = BatchIndex(model, batch.column(0).to_numpy(), _matrix(batch.column(1), size))
-            found = [index.nearest(i, query, code, count) for i, query, code in zip(ids, sent, codes)]
+            found = [index.nearest(i, query, code, count, beyond, radius) for i, query, code in zip(ids, sent, codes)]
             if found:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids, [len(x) for x, _ in found])),

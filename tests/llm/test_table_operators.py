@@ -73,3 +73,16 @@ def test_neighbours_equal_brute_force(spark):
     assert total == 60 and hits >= 0.9 * total
     assert found[found.query_id == 100].sort_values("rank").vec_id.tolist() == [0, 101, 102, 103, 104]
     assert code_index.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_isolated_vectors_have_all_their_neighbours(spark):
+    random_numbers = np.random.default_rng(4)
+    centres = random_numbers.normal(size=(20, 64))
+    vectors = np.repeat(centres, 50, axis=0) + random_numbers.normal(scale=0.001, size=(1000, 64))
+    vectors = np.vstack([vectors, random_numbers.normal(size=(4, 64))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = code_index.nearest_neighbours(table, table.where("vec_id >= 990")).toPandas()
+    assert found.groupby("query_id")["rank"].apply(sorted).to_dict() == {i: [1, 2, 3, 4, 5] for i in range(990, 1004)}
+    assert not found.duplicated(["query_id", "vec_id"]).any()
+    few = table.where("vec_id >= 1000")
+    assert code_index.nearest_neighbours(few, few).count() == 12
