@@ -7,12 +7,15 @@ A retrieved template counts only if enough of its shingles really occur in the d
 
 A match needs most shingles of a template, and therefore at least one word from a short list of
 anchor words. Documents and windows without any are left out before hashing.
+
+Notices of fewer than five words have no such shingles and are looked up as they stand.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ WINDOW, STRIDE = 24, 12
 RECALL = 0.999
 
 TEMPLATE_SCHEMA = T.StructType([T.StructField("license", T.StringType()), T.StructField("notice", T.StringType())])
-#: Usual short notices: (license, text).
+#: Usual notices, and sentences that only the text of one license has: (license, text).
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -39,6 +42,24 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("BSD", "Use of this source code is governed by a BSD-style license"),
     ("Proprietary", "All rights reserved. Unauthorized copying of this file is strictly prohibited"),
+    ("Proprietary", "All rights reserved"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met"),
+    ("BSD", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("BSD", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-2.0", "the GNU General Public License is intended to guarantee your freedom to share and change free software--to "
+                "make sure the software is"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license"),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license"),
+    ("LGPL-2.1", "This license, the Lesser General Public License, applies to some specially designated software packages"),
 ]
 
 
@@ -94,14 +115,43 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                   text: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """One row per row of ``docs``: its id and ``licenses``, the sorted names of licenses it mentions.
 
-    ``notices`` are (license, text) pairs of at least five words each. A null or empty text has no
-    license. Rows that share an id share their result; other columns are left out.
+    ``notices`` are (license, text) pairs. Those of fewer than five words must occur word for word,
+    and count only in documents without a longer one: "All rights reserved" also stands above the
+    text of free licenses. A null or empty text has no license. Rows that share an id share their
+    result; other columns are left out.
     """
-    spark = docs.sparkSession
     notices = NOTICES if notices is None else notices
+    sizes = [len(re.findall("[a-z0-9]+", notice.lower())) for _, notice in notices]
+    if min(sizes) < 1:
+        raise ValueError("a notice has no words")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    short = [notice for notice, size in zip(notices, sizes) if size < SHINGLE]
+    long = [notice for notice, size in zip(notices, sizes) if size >= SHINGLE]
+    parts = [find(texts, some) for find, some in (
+        (_find_short, short), (lambda rows, some: _find_long(rows, some, containment), long)) if some]
+    grouped = reduce(DataFrame.unionByName, parts).groupBy("id").agg(*[
+        F.sort_array(F.collect_set(F.when(F.col("short") == is_short, F.col("license")))).alias(name)
+        for name, is_short in (("shorter", True), ("longer", False))])
+    found = grouped.select("id", F.when(F.size("longer") > 0, F.col("longer")).otherwise(F.col("shorter")).alias("licenses"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"))
+    return rows.join(found, rows["doc_id"].eqNullSafe(found["id"]), "left").select(
+        "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
+
+
+def _find_short(texts: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """(id, license, short) for notices that occur word for word."""
+    def said(notice: str) -> Column:
+        words = "[^a-z0-9]+".join(re.findall("[a-z0-9]+", notice.lower()))
+        return F.lower("text").rlike(f"(?<![a-z0-9]){words}(?![a-z0-9])")
+
+    names = F.array(*[F.when(said(notice), F.lit(name)) for name, notice in notices])
+    return texts.select("id", F.explode(names).alias("license"), F.lit(True).alias("short")).filter("license IS NOT NULL")
+
+
+def _find_long(texts: DataFrame, notices: list[tuple[str, str]], containment: float) -> DataFrame:
+    """(id, license, short) for notices with enough of their shingles in a document."""
+    spark = texts.sparkSession
     words_in = {notice: len(re.findall("[a-z0-9]+", notice.lower())) for _, notice in notices}
-    if min(words_in.values()) < SHINGLE:
-        raise ValueError(f"a notice has fewer than {SHINGLE} words")
     # Long notices are retrieved by pieces that fit into any window.
     piece = WINDOW - STRIDE
     count = max(bands(min(n, piece) - SHINGLE + 1, containment) for n in words_in.values())
@@ -113,8 +163,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     wanted = wanted.select("license", "template", F.inline(_signature(_shingles(F.col("piece")), count)))
     wanted = wanted.filter(F.col("value").isNotNull()).distinct()
 
-    hinted = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter(
-        F.lower("text").rlike("|".join(marks)))
+    hinted = texts.filter(F.lower("text").rlike("|".join(marks)))
     read = hinted.select("id", _words(F.col("text")).alias("words")).withColumn("held", _shingles(F.col("words")))
     windows = read.select("id", "held", F.explode(_windows(F.col("words"), WINDOW, STRIDE)).alias("window"))
     windows = windows.filter(F.arrays_overlap("window", F.array(*[F.lit(mark) for mark in marks])))
@@ -124,7 +173,4 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                             F.inline(_signature(_shingles(F.col("window")), count)))
     retrieved = signed.join(wanted, ["band", "value"]).filter(
         F.size(F.array_intersect("held", "template")) >= F.lit(containment) * F.size("template"))
-    found = retrieved.groupBy("id").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
-    rows = docs.select(F.col(doc_id).alias("doc_id"))
-    return rows.join(found, rows["doc_id"].eqNullSafe(found["id"]), "left").select(
-        "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
+    return retrieved.select("id", "license", F.lit(False).alias("short"))

@@ -109,6 +109,25 @@ def test_licenses(spark):
     assert {r.doc_id: r.licenses for r in found.collect()} == {0: ["Apache-2.0"], 1: [], 2: [], 3: [], 4: ["MIT"]}
 
 
+def test_license_texts_and_bare_notices(spark):
+    texts = {
+        "Some words. All rights reserved.": ["Proprietary"],
+        "Overall rights reserved": [],
+        """Copyright (c) 2020, A. All rights reserved.
+        # Redistribution and use in source and binary forms, with or without
+        # modification, are permitted provided that the following conditions are met:""": ["BSD"],
+        """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal""": ["MIT"],
+        """The GNU General Public License is a free, copyleft license for
+        software and other kinds of works.""": ["GPL-3.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in license_scan.find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+    only_short = license_scan.find_licenses(docs, [("Proprietary", "All rights reserved")])
+    assert {r.doc_id for r in only_short.collect() if r.licenses} == {0, 2}
+
+
 def test_main_text(spark):
     page = ("<html><body><nav>menu</nav><div class='post-{n}'><p>One &amp;\n two<p>three <b>fo</b>ur</div>"
             "<div class='comments'><p>me too</p></div><form>mail</form><footer>end</footer></body>")
