@@ -30,13 +30,13 @@ WINDOW, STRIDE = 24, 12
 #: Probability with which a window that holds a template (or a piece of it) retrieves it.
 RECALL = 0.999
 
-TEMPLATE_SCHEMA = T.StructType([T.StructField("license", T.StringType()), T.StructField("notice", T.StringType())])
+TEMPLATE_SCHEMA = T.StructType([T.StructField("license", T.StringType()), T.StructField("notice", T.StringType()),
+                                T.StructField("starts", T.ArrayType(T.IntegerType()))])
 #: Usual notices, and sentences that only the text of one license has: (license, text).
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -61,6 +61,12 @@ NOTICES = [
     ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license"),
     ("LGPL-2.1", "This license, the Lesser General Public License, applies to some specially designated software packages"),
 ]
+for _name, _title, _version in [("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"),
+                                ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]:
+    _number = _version.removesuffix(".0")
+    NOTICES += [(f"{_name}-{_version}", notice) for notice in (
+        f"This work is licensed under the GNU {_title} Public License, version {_number}",
+        f"terms of the GNU {_title} Public License as published by the Free Software Foundation, either version {_number}")]
 
 
 def bands(shingles: int, containment: float = CONTAINMENT, recall: float = RECALL) -> int:
@@ -89,6 +95,23 @@ def anchors(notices: list[str], containment: float = CONTAINMENT) -> list[str]:
     return sorted(found)
 
 
+def version_starts(notice: str) -> list[int]:
+    """Where the shingles begin that hold the notice's first number, such as 2.1; a final .0 may be missing.
+
+    One word tells the versions of a license apart, so a document must hold one of these.
+    """
+    words = re.findall("[a-z0-9]+", notice.lower())
+    first = next((i for i, word in enumerate(words) if word.isdigit()), None)
+    if first is None:
+        return []
+    end = first + 1
+    while end < len(words) and words[end].isdigit():
+        end += 1
+    while end > first + 1 and words[end - 1] == "0":
+        end -= 1
+    return list(range(max(0, end - SHINGLE), min(first, len(words) - SHINGLE) + 1))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
@@ -157,10 +180,12 @@ def _find_long(texts: DataFrame, notices: list[tuple[str, str]], containment: fl
     count = max(bands(min(n, piece) - SHINGLE + 1, containment) for n in words_in.values())
     marks = anchors(list(words_in), containment)
 
-    templates = spark.createDataFrame(notices, TEMPLATE_SCHEMA).select(
-        "license", _words(F.col("notice")).alias("words")).withColumn("template", F.array_distinct(_shingles(F.col("words"))))
-    wanted = templates.select("license", "template", F.explode(_windows(F.col("words"), piece, piece - SHINGLE + 1)).alias("piece"))
-    wanted = wanted.select("license", "template", F.inline(_signature(_shingles(F.col("piece")), count)))
+    templates = spark.createDataFrame([(*notice, version_starts(notice[1])) for notice in notices], TEMPLATE_SCHEMA).select(
+        "license", "starts", _words(F.col("notice")).alias("words")).withColumn("all", _shingles(F.col("words")))
+    templates = templates.select("license", "words", F.array_distinct("all").alias("template"),
+                                 F.transform("starts", lambda i: F.get("all", i)).alias("version"))
+    wanted = templates.select("license", "template", "version", F.explode(_windows(F.col("words"), piece, piece - SHINGLE + 1)).alias("piece"))
+    wanted = wanted.select("license", "template", "version", F.inline(_signature(_shingles(F.col("piece")), count)))
     wanted = wanted.filter(F.col("value").isNotNull()).distinct()
 
     hinted = texts.filter(F.lower("text").rlike("|".join(marks)))
@@ -173,4 +198,5 @@ def _find_long(texts: DataFrame, notices: list[tuple[str, str]], containment: fl
                             F.inline(_signature(_shingles(F.col("window")), count)))
     retrieved = signed.join(wanted, ["band", "value"]).filter(
         F.size(F.array_intersect("held", "template")) >= F.lit(containment) * F.size("template"))
+    retrieved = retrieved.filter((F.size("version") == 0) | F.arrays_overlap("held", "version"))
     return retrieved.select("id", "license", F.lit(False).alias("short"))

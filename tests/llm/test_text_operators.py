@@ -128,6 +128,19 @@ def test_license_texts_and_bare_notices(spark):
     assert {r.doc_id for r in only_short.collect() if r.licenses} == {0, 2}
 
 
+def test_license_versions_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {} Public License, version {}. More words."
+    header = ("it under the terms of the GNU {} Public License as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+    texts = {text.format(title, number): [name] for text in (gnu, header) for name, title, number in [
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3.0")]}
+    texts |= {"Licensed under the Apache License, Version 2": ["Apache-2.0"], "Licensed under the Apache License, Version 1.1": []}
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    found = {r.doc_id: r.licenses for r in found.collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_main_text(spark):
     page = ("<html><body><nav>menu</nav><div class='post-{n}'><p>One &amp;\n two<p>three <b>fo</b>ur</div>"
             "<div class='comments'><p>me too</p></div><form>mail</form><footer>end</footer></body>")
