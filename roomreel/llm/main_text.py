@@ -30,6 +30,8 @@ LEFT_OUT_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrum
                            "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice "
                            "pagination popup promo promoted related share sharing sidebar social sponsor sponsored "
                            "subscribe toolbar widget complementary contentinfo search".split())
+#: Words that turn the meaning round, as in ``has-sidebar`` or ``ad-free``.
+QUALIFIERS = frozenset("has have no non not with without free".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -42,28 +44,69 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "t
 MOST, ARTICLE = 0.8, 0.5
 
 
+def marks_boilerplate(names: str) -> bool:
+    """Whether a class, id or role begins or ends with a listed word, without a qualifier."""
+    for name in names.lower().split():
+        words = re.findall("[a-z]+", name)
+        if words and (words[0] in LEFT_OUT_WORDS or words[-1] in LEFT_OUT_WORDS) and QUALIFIERS.isdisjoint(words):
+            return True
+    return False
+
+
 class _Page(HTMLParser):
     """Reads a page into text blocks, each with the containers around it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", -1, False)]  # tag, innermost container, left out
+        # Tag, innermost container, innermost marked element, left out.
+        self.open: list[tuple[str, int, int, bool]] = [("", -1, -1, False)]
+        self.marked: list[int] = []  # the next outer marked element of each
+        self.articles: list[tuple[int, int]] = []  # container and innermost marked element
         self.paths: list[str] = []
         self.parents: list[int] = []
         self.blocks: list[tuple[int, str]] = []
+        self.block_marks: list[int] = []
         self.line: list[str] = []
-        self.line_in = -1
+        self.line_in = self.line_mark = -1
         # A page cut off inside a tag ends before it.
         self.feed(html if html.rfind(">") >= html.rfind("<") else html[:html.rfind("<")])
         self.close()
         self._end_block()
+        self._leave_out()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.line).split())
         if text:
             self.blocks.append((self.line_in, text))
+            self.block_marks.append(self.line_mark)
         self.line = []
 
+    def _leave_out(self) -> None:
+        """Drop the text of marked elements, but not of those around the main article or, without one, most text."""
+        if not self.marked:
+            return
+        held, inner = [0] * len(self.marked), [0] * len(self.paths)
+        for (inside, text), mark in zip(self.blocks, self.block_marks):
+            for container in self.around(inside):
+                inner[container] += len(text)
+            while mark >= 0:
+                held[mark] += len(text)
+                mark = self.marked[mark]
+        container, mark = max(self.articles, key=lambda x: inner[x[0]], default=(-1, -1))
+        if container >= 0 and inner[container]:
+            kept = set()
+            while mark >= 0:
+                kept.add(mark)
+                mark = self.marked[mark]
+        else:
+            total = sum(len(text) for _, text in self.blocks)
+            kept = {mark for mark, size in enumerate(held) if 2 * size > total}
+        stays = [True] * (len(self.marked) + 1)  # the last is for text outside of all
+        for mark, outer in enumerate(self.marked):
+            stays[mark] = mark in kept and stays[outer]
+        chosen = [stays[mark] for mark in self.block_marks]
+        self.blocks = [x for x, stay in zip(self.blocks, chosen) if stay]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self._end_block()
@@ -71,18 +114,22 @@ class _Page(HTMLParser):
                 self._close_before(tag)
         if tag in VOID:
             return
-        _, inside, left_out = self.open[-1]
+        _, inside, mark, left_out = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if tag in LEFT_OUT or names and tag not in ("html", "body") and LEFT_OUT_WORDS.intersection(
-                re.findall("[a-z]+", names.lower())):
-            left_out = True
+        left_out = left_out or tag in LEFT_OUT
+        marked = bool(names) and not left_out and tag not in ("html", "body", "main") and marks_boilerplate(names)
+        if marked:
+            self.marked.append(mark)
+            mark = len(self.marked) - 1
         if tag in CONTAINERS and not left_out:
             classes = next((value or "" for name, value in attrs if name == "class"), "")
             step = ".".join([tag, *sorted(re.sub(r"\d+", "#", classes).split())])
             self.paths.append(f"{self.paths[inside]}/{step}" if inside >= 0 else step)
             self.parents.append(inside)
             inside = len(self.paths) - 1
-        self.open.append((tag, inside, left_out))
+            if tag in ("article", "main") and not marked:
+                self.articles.append((inside, mark))
+        self.open.append((tag, inside, mark, left_out))
 
     def _close_before(self, tag: str) -> None:
         """Close what the new block ends: an open paragraph, or a sibling such as the last list item."""
@@ -107,10 +154,10 @@ class _Page(HTMLParser):
                 return  # a stray end tag doesn't close containers
 
     def handle_data(self, data: str) -> None:
-        _, inside, left_out = self.open[-1]
+        _, inside, mark, left_out = self.open[-1]
         if not left_out:
             self.line.append(data)
-            self.line_in = inside
+            self.line_in, self.line_mark = inside, mark
 
     def around(self, container: int) -> list[int]:
         """The container and all outer ones, innermost first."""

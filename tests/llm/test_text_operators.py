@@ -149,3 +149,16 @@ def test_main_text(spark):
     assert {r.page_id: r.main_text for r in found.collect()} == {
         **dict.fromkeys(range(3), "One & two three four"), 3: "", 4: "", 5: "cut < off"}
     assert found.where(F.lit(False)).count() == 0
+
+
+def main_texts(spark, pages):
+    rows = [(i, "http://a.b/x", page) for i, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    return [r.main_text for r in found.orderBy("page_id").collect()]
+
+
+def test_wrappers_named_after_boilerplate_keep_their_text(spark):
+    names = ["content has-sidebar", "no-sidebar", "with-comments", "ad-free", "widget"]
+    pages = [f"<body><div class='{name}'><p>The text of the page</p></div><div class='site-sidebar'>aside</div>" for name in names]
+    pages.append("<body><div class=widget><article><p>Text</p></article></div><div class=comments><p>Much more was said</p></div>")
+    assert main_texts(spark, pages) == ["The text of the page"] * len(names) + ["Text"]
