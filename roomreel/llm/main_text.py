@@ -4,7 +4,7 @@ Pages of one host share a layout. Every page first proposes the container that h
 named by the tags and classes on the way to it with numbers generalised, such as
 ``html/body/div.post-#``. Spark counts the proposals of each host, and the path with most votes is
 then used to extract all its pages. One odd page so can't lead its own extraction astray, and a
-page that lacks the winning container falls back on its own.
+page that has little of its text in the winning container falls back on its own.
 
 Votes are counted in partial sums, so a host with a third of all pages is no burden.
 """
@@ -40,8 +40,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a sibling of the same kind closes.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-#: Share of a page's text that a container must hold to be proposed; less for a marked article.
-MOST, ARTICLE = 0.8, 0.5
+#: Share of a page's text that the host's container must hold to be used for the page.
+MOST = 0.8
 
 
 def marks_boilerplate(names: str) -> bool:
@@ -66,8 +66,10 @@ class _Page(HTMLParser):
         self.parents: list[int] = []
         self.blocks: list[tuple[int, str]] = []
         self.block_marks: list[int] = []
+        self.link_blocks: list[bool] = []
         self.line: list[str] = []
         self.line_in = self.line_mark = -1
+        self.linked = 0
         # A page cut off inside a tag ends before it.
         self.feed(html if html.rfind(">") >= html.rfind("<") else html[:html.rfind("<")])
         self.close()
@@ -79,7 +81,8 @@ class _Page(HTMLParser):
         if text:
             self.blocks.append((self.line_in, text))
             self.block_marks.append(self.line_mark)
-        self.line = []
+            self.link_blocks.append(2 * self.linked > len(text))
+        self.line, self.linked = [], 0
 
     def _leave_out(self) -> None:
         """Drop the text of marked elements, but not of those around the main article or, without one, most text."""
@@ -105,6 +108,7 @@ class _Page(HTMLParser):
         for mark, outer in enumerate(self.marked):
             stays[mark] = mark in kept and stays[outer]
         chosen = [stays[mark] for mark in self.block_marks]
+        self.link_blocks = [x for x, stay in zip(self.link_blocks, chosen) if stay]
         self.blocks = [x for x, stay in zip(self.blocks, chosen) if stay]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -158,6 +162,8 @@ class _Page(HTMLParser):
         if not left_out:
             self.line.append(data)
             self.line_in, self.line_mark = inside, mark
+            if any(x[0] == "a" for x in self.open[-3:]):
+                self.linked += len(data.strip())
 
     def around(self, container: int) -> list[int]:
         """The container and all outer ones, innermost first."""
@@ -168,28 +174,28 @@ class _Page(HTMLParser):
         return found
 
     def proposal(self) -> str | None:
-        """The path of the innermost container with most of the text."""
-        held = [0] * len(self.paths)
-        for inside, text in self.blocks:
-            for container in self.around(inside):
-                held[container] += len(text)
-        total = sum(len(text) for _, text in self.blocks)
-        best = None
-        for container, size in enumerate(held):  # outer containers come first
-            kind = self.paths[container].rpartition("/")[2].partition(".")[0]
-            if size and kind == "article" and size >= ARTICLE * total:
-                return self.paths[container]
-            if size and size >= MOST * total:
-                best = self.paths[container]
-        return best
+        """The path of the innermost container with all text blocks; those that are mostly links don't count."""
+        holders = {inside for (inside, _), links in zip(self.blocks, self.link_blocks) if not links}
+        holders = list(holders or {inside for inside, _ in self.blocks})
+        if not holders:
+            return None
+        shared = self.around(holders[0])
+        for inside in holders[1:]:
+            others = set(self.around(inside))
+            shared = [container for container in shared if container in others]
+        return self.paths[shared[0]] if shared else None
+
+    def _within(self, path: str | None) -> list[str]:
+        inside = {c for c in range(len(self.paths)) if any(self.paths[x] == path for x in self.around(c))}
+        return [text for container, text in self.blocks if container in inside]
 
     def text(self, path: str | None) -> str:
-        """The text in containers with this path, or else in the page's own proposal."""
-        if path not in self.paths:
+        """The text in containers with this path if that is most of it, or else in the page's own proposal."""
+        found = self._within(path)
+        if not found or sum(map(len, found)) < MOST * sum(len(text) for _, text in self.blocks):
             path = self.proposal()
-        if path is None:
-            return " ".join(text for _, text in self.blocks)
-        return " ".join(text for inside, text in self.blocks if any(self.paths[c] == path for c in self.around(inside)))
+            found = [text for _, text in self.blocks] if path is None else self._within(path)
+        return " ".join(found)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text",

@@ -157,6 +157,13 @@ def main_texts(spark, pages):
     return [r.main_text for r in found.orderBy("page_id").collect()]
 
 
+def test_titles_and_rare_layouts_keep_their_text(spark):
+    usual = "<body><main><h1>Title</h1><p>Lead</p><div class=story><p>" + "story " * 40 + "</p></div></main><div><a href=x>Terms</a></div>"
+    rare = "<body><main><p>Teaser</p></main><div class=long><p>" + "other " * 40 + "</p></div>"
+    story, other = ("story " * 40).strip(), ("other " * 40).strip()
+    assert main_texts(spark, [usual, usual, rare]) == [f"Title Lead {story}"] * 2 + [f"Teaser {other}"]
+
+
 def test_wrappers_named_after_boilerplate_keep_their_text(spark):
     names = ["content has-sidebar", "no-sidebar", "with-comments", "ad-free", "widget"]
     pages = [f"<body><div class='{name}'><p>The text of the page</p></div><div class='site-sidebar'>aside</div>" for name in names]
