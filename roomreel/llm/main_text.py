@@ -71,7 +71,8 @@ class _Page(HTMLParser):
         self.line_in = self.line_mark = -1
         self.linked = 0
         # A page cut off inside a tag ends before it.
-        self.feed(html if html.rfind(">") >= html.rfind("<") else html[:html.rfind("<")])
+        last = html.rfind("<")
+        self.feed(html[:last] if last > html.rfind(">") and re.match("<([a-zA-Z/!?]|$)", html[last:]) else html)
         self.close()
         self._end_block()
         self._leave_out()

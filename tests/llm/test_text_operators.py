@@ -169,3 +169,7 @@ def test_wrappers_named_after_boilerplate_keep_their_text(spark):
     pages = [f"<body><div class='{name}'><p>The text of the page</p></div><div class='site-sidebar'>aside</div>" for name in names]
     pages.append("<body><div class=widget><article><p>Text</p></article></div><div class=comments><p>Much more was said</p></div>")
     assert main_texts(spark, pages) == ["The text of the page"] * len(names) + ["Text"]
+
+
+def test_a_less_than_sign_does_not_end_the_page(spark):
+    assert main_texts(spark, ["<p>where a < b holds", "<p>cut off<a hre", "<p>cut off<"]) == ["where a < b holds", "cut off", "cut off"]
