@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.llm import (
-    benchmark_passages, byte_bpe, code_index, license_scan, main_text, near_duplicates, secret_scan, shards, toxicity,
-    url_rules)
+    benchmark_passages, byte_bpe, code_index, filter_audit, license_scan, main_text, near_duplicates, secret_scan, shards,
+    target_sampling, token_files, toxicity, url_rules)
+from roomreel.session import materialize, new_work_dir
 from roomreel.sources.tables import read_table
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
 def rank_lines(tokenizer_dir: str | None = None) -> bytes:
@@ -102,3 +103,29 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                         "matches")
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files, and digest what is read back from them."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = path or new_work_dir(spark, "token_files")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), tokenizer, path)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark items first."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    gains = target_sampling.bucket_gains(target_sampling.bucket_counts(docs),
+                                         target_sampling.bucket_counts(read_table(spark, tables_dir, "benchmark")))
+    scored = materialize(target_sampling.score_documents(docs, gains, seed=2024, keep_text=False), "scored_documents")
+    return target_sampling.draw(scored, percent=10, least_features=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each source, in every order they could run in."""
+    failures = filter_audit.document_failures(read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"]))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(failures.join(labels, "doc_id", "left"), list("ABCDE"), ["good", "toxic"])
