@@ -9,6 +9,10 @@ time some text needs it. Each transition also says which token ends at that byte
 ended there. Tokens are emitted as soon as all possibilities agree on them, which is a bounded
 number of bytes later, so a very long text needs no more working memory than a short one.
 
+Most of a text consists of words met before, whose ids are remembered. The new words of a batch of
+texts are advanced through the transducer together, one byte of all of them at a time (`Moves` holds
+the transitions in arrays for that). A Python worker keeps its transducer for the tasks that follow.
+
 `decode_ids` turns ids back into text block by block. The incremental UTF-8 decoder holds back the
 bytes of an unfinished character, so a character may be split over tokens and over blocks.
 """
@@ -24,17 +28,22 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roomreel.llm.columns import add_columns
-
-#: States and remembered words are dropped and built anew beyond these counts, to bound memory.
-MAX_STATES = 150_000
-MAX_WORDS = 100_000
-#: Longer words are encoded each time instead of being remembered.
-MAX_WORD_CHARS = 40
+from roomreel.llm.word_cache import WordCache
+
+#: States are dropped and built anew beyond this count, to bound memory.
+MAX_STATES = 300_000
+#: Answers on neighbouring tokens that are remembered; they are needed only for new transitions.
+MAX_NEIGHBOURS = 500_000
+#: Pieces of up to so many bytes advance together, others one by one.
+SHORT = 48
+#: Characters of text whose new words are encoded together.
+TEXTS = 4_000_000
 #: Bytes after which tokens that are certain leave the working memory; ids decoded at a time.
 BLOCK = 65_536
 
@@ -62,6 +71,48 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+class Moves:
+    """Transitions in arrays: an open-addressing hash table that answers many lookups at once."""
+
+    def __init__(self, bits: int = 20):
+        self.bits, self.used = bits, 0
+        self.keys = np.zeros(1 << bits, np.uint32)  # 0 is free; keys are stored one higher
+        self.values = np.zeros(1 << bits, np.uint32)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``keys``, and the positions of those that the table lacks."""
+        wanted, slots, last = keys + np.uint32(1), self._slot(keys), len(self.keys) - 1
+        held = self.keys[slots]
+        values = self.values[slots]
+        absent, left = [np.flatnonzero(held == 0)], np.flatnonzero((held != wanted) & (held != 0))
+        while len(left):
+            slots[left] = (slots[left] + 1) & last
+            held = self.keys[slots[left]]
+            values[left] = self.values[slots[left]]
+            absent.append(left[held == 0])
+            left = left[(held != wanted[left]) & (held != 0)]
+        return values, np.concatenate(absent)
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct ``keys`` that the table lacks."""
+        if 2 * (self.used + len(keys)) > len(self.keys):
+            old, held = self.keys, self.keys > 0
+            old_keys, old_values = old[held] - np.uint32(1), self.values[held]
+            self.__init__(max(self.bits + 1, (4 * (self.used + len(keys))).bit_length()))
+            self.add(old_keys, old_values)
+        self.used += len(keys)
+        stored, slots, last = keys + np.uint32(1), self._slot(keys), len(self.keys) - 1
+        while len(stored):
+            free = self.keys[slots] == 0
+            self.keys[slots[free]] = stored[free]
+            placed = self.keys[slots] == stored
+            self.values[slots[placed]] = values[placed]
+            stored, slots, values = stored[~placed], (slots[~placed] + 1) & last, values[~placed]
+
+
 class Transducer:
     """Lazily determinised transducer from the bytes of a piece of text to token ids.
 
@@ -72,6 +123,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(self.tokens, default=0) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
         self.edges: dict[int, list[tuple[bytes, int]]] = {}
         self.tree: dict[int, int] = {}
         self.node_token, self.node_depth, self.node_open = [None], [0], [True]
@@ -93,6 +147,7 @@ class Transducer:
         """Forget all states but the first."""
         self.neighbours: dict[int, bool] = {}
         self.moves: dict[int, int] = {}
+        self.shared_moves = Moves()
         self.numbers: dict[tuple[int, ...], int] = {}
         self.places: list[tuple[int, ...]] = []
         self.ends: list[int] = []
@@ -138,11 +193,13 @@ class Transducer:
                 if a_ends == b_ends == NEVER:
                     break
                 i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
+            if len(self.neighbours) >= MAX_NEIGHBOURS:
+                self.neighbours.clear()
             self.neighbours[left << 24 | right] = known
         return known
 
     def _step(self, state: int, byte: int) -> int:
-        """Compute and keep the transition of a state on a byte."""
+        """Compute the transition of a state on a byte."""
         places, ends = [], None
         for place in self.places[state >> 8]:
             child = self.tree.get((place >> 24) + byte)
@@ -156,8 +213,7 @@ class Transducer:
         if ends is None:
             raise ValueError("the vocabulary lacks single bytes")
         places.append(ends)
-        self.moves[state + byte] = after = self._state(tuple(places), ends)
-        return after
+        return self._state(tuple(places), ends)
 
     def encode(self, data: bytes) -> list[int]:
         """The token ids of one piece."""
@@ -173,10 +229,58 @@ class Transducer:
                 before = state
                 state = moves.get(before + byte)
                 if state is None:
-                    state = self._step(before, byte)
+                    state = moves[before + byte] = self._step(before, byte)
                 path.append(state)
         return ids + self._read(path, len(path))
 
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of many pieces in a row, and how many each has."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-sizes, kind="stable")
+        order = order[(sizes[order] <= SHORT) & (sizes[order] > 0)]
+        # Long pieces first: the other steps may start the states anew in between, but not within one.
+        alone = {i: self.encode(pieces[i]) for i in np.flatnonzero(sizes > SHORT).tolist()}
+        counts = np.zeros(len(pieces), np.int64)
+        for i, ids in alone.items():
+            counts[i] = len(ids)
+        found = self._together(np.frombuffer(b"".join(pieces), np.uint8), (np.cumsum(sizes) - sizes)[order], sizes[order])
+        for which, _ in found:
+            counts[order[which]] += 1
+        ids, last = np.zeros(counts.sum(), np.uint32), np.cumsum(counts) - 1
+        for back, (which, tokens) in enumerate(found):
+            ids[last[order[which]] - back] = tokens
+        for i, own in alone.items():
+            ids[last[i] + 1 - len(own):last[i] + 1] = own
+        return ids, counts
+
+    def _together(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Advance pieces, longest first, side by side. Item ``n`` of the result has the pieces with
+        more than ``n`` tokens, and the token of each that is the ``n``-th from its end."""
+        if len(self.places) > MAX_STATES:
+            self.restart()
+        if not len(sizes):
+            return []
+        ends = np.zeros((sizes[0], len(sizes)), np.uint32)
+        states, known = np.zeros(len(sizes), np.uint32), np.array(self.ends, np.uint32)
+        for at in range(sizes[0]):
+            active = int(np.searchsorted(-sizes, -at))  # those with more than ``at`` bytes
+            keys = states[:active] + data[starts[:active] + at]
+            states, absent = self.shared_moves.find(keys)
+            if len(absent):
+                new, which = np.unique(keys[absent], return_inverse=True)
+                after = np.array([self._step(key & ~255, key & 255) for key in new.tolist()], np.uint32)
+                self.shared_moves.add(new, after)
+                states[absent] = after[which]
+                known = np.concatenate([known, np.array(self.ends[len(known):], np.uint32)])
+            ends[at, :active] = known[states >> 8]
+        found, which, borders = [], np.arange(len(sizes)), sizes
+        while len(which):
+            tokens = ends[borders - 1, which]
+            found.append((which, tokens))
+            borders = borders - self.sizes[tokens]
+            which, borders = which[borders > 0], borders[borders > 0]
+        return found
+
     def _certain(self, state: int, path: list[int]) -> int:
         """The last border that every possible encoding shares."""
         borders = {len(path) - self.node_depth[place >> 32] for place in self.places[state >> 8]}
@@ -203,42 +307,39 @@ class Encoder:
     def __init__(self, rank_lines: bytes):
         self.transducer = Transducer(read_ranks(rank_lines))
         self.pieces = split_pattern()
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _pack(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        packed = array("I")
-        # Letters after at most one space are a single piece.
-        for piece in [text] if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()) else self.pieces.findall(text):
-            packed.extend(encode(piece.encode("utf-8", "replace")))
-        if sys.byteorder == "big":
-            packed.byteswap()
-        return packed.tobytes()
-
-    def _new_word(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise LookupError("white space after a space")
-        packed = self.older.get(word)
-        if packed is None and word[-1] in ".,;:!?" and word[:-1].isalpha():
-            packed = (self.words.get(word[:-1]) or self._new_word(word[:-1])) + self._pack(word[-1])
-        elif packed is None:
-            packed = self._pack(" " + word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self.words) >= MAX_WORDS:
-                self.words, self.older = {}, self.words
-            self.words[word] = packed
-        return packed
+        self.words = WordCache(self._pack, self._pack)
+
+    def _split(self, text: str) -> list[str]:
+        # Letters after at most one space are a single piece; a line break before or a mark after them is another.
+        if text[0] == "\n" and text[1:2].isalnum():
+            return ["\n", *self._split(text[1:])]
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return [text]
+        if text[-1] in ".,;:!?" and text[1:-1].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return [text[:-1], text[-1]]
+        return self.pieces.findall(text)
+
+    def _pack(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of texts that begin and end where pieces do."""
+        split = [self._split(text) if text else [] for text in texts]
+        ids, counts = self.transducer.encode_all([piece.encode("utf-8", "replace") for pieces in split for piece in pieces])
+        packed = ids.astype("<u4").tobytes()
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, split)])] * 4
+        return [packed[start:end] for start, end in zip(ends.tolist(), ends[1:].tolist())]
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """Encode texts."""
+        return self.words.encode(texts)
 
     def encode(self, text: str) -> bytes:
-        """Encode one text. A space before a visible character always begins a piece, so a text
-        without wider gaps after a space falls into words that can be remembered."""
-        first, *rest = text.split(" ")
-        words = self.words
-        try:
-            return self._pack(first) + b"".join([words.get(word) or self._new_word(word) for word in rest])
-        except LookupError:
-            return self._pack(text)
+        """Encode one text."""
+        return self.encode_texts([text])[0]
+
+
+@lru_cache(maxsize=1)
+def _encoder(rank_lines: bytes) -> Encoder:
+    """The encoder that a Python worker keeps for the tasks that follow."""
+    return Encoder(rank_lines)
 
 
 @lru_cache(maxsize=1)
@@ -276,12 +377,15 @@ def encode(docs: DataFrame, rank_lines: bytes, text: str = "text", into: str = "
     """
     added = [T.StructField(into, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else [])]
 
-    encoders: list[Encoder] = []  # one for each task, gone with it
-
     def compute(texts: pa.Array) -> list:
-        if not encoders:
-            encoders.append(Encoder(rank_lines))
-        packed = [encoders[0].encode(x.as_py() or "") for x in texts]
+        packed, batch, size = [], [], 0
+        for text in texts:
+            batch.append(text.as_py() or "")
+            size += len(batch[-1])
+            if size > TEXTS:
+                packed += _encoder(rank_lines).encode_texts(batch)
+                batch, size = [], 0
+        packed += _encoder(rank_lines).encode_texts(batch)
         return [packed, [_text(x, _tokens(rank_lines)) for x in packed]][:len(added)]
 
     return add_columns(docs, text, T.StructType(added), compute, keep_text)
