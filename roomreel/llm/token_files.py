@@ -36,6 +36,10 @@ BLOCK_IDS, FILE_BLOCKS = 1_000_000, 32
 #: Magic bytes, partition, ids before the block in its partition, documents, ids, bytes of ranks.
 HEADER = struct.Struct("<4sIQQQQ")
 MAGIC = b"FRB1"
+#: Compresses ids between the encoder and the files.
+CODEC = "zstd"
+#: Before compressed ids: the bytes of one id and of all ids.
+PACKED = struct.Struct("<BQ")
 
 #: Lengths of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -62,30 +66,32 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class LibraryEncoder:
-    """Packed ids (little-endian unsigned 32-bit) by the tokenizers library, new words together."""
+    """Ids by the tokenizers library, new words together, packed as ``kind`` says: in two bytes if
+    the vocabulary allows it, else in four."""
 
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self.library.get_vocab()
         self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.kind = "<u2" if len(self.begins) <= 1 << 16 else "<u4"
         # Byte-level vocabularies write a space and a line break as these two letters.
         self.begins[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self.words = WordCache(self._texts, self._words)
+        self.words = WordCache(self._texts, self._words, self.kind)
 
     def _texts(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(x.ids, self.kind).tobytes() for x in found]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The words as one text, cut again at the ids that begin with a space or line break."""
         if not words:
             return []
-        ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, self.kind)
         cuts = np.flatnonzero(self.begins[ids])
         if len(cuts) != len(words):
             return self._texts(words)
-        packed, cuts = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+        packed, cuts = ids.tobytes(), [*(ids.itemsize * cuts).tolist(), ids.nbytes]
         return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
@@ -96,21 +102,28 @@ def _encoder(tokenizer_json: str) -> LibraryEncoder:
 
 
 def _ids_column(docs: DataFrame, tokenizer_json: str, id_column: str, text: str, end_id: int | None) -> DataFrame:
-    """``doc_id`` and ``ids``, the packed ids of each text with the end id."""
-    end = b"" if end_id is None else struct.pack("<I", end_id)
-
+    """``doc_id`` and ``ids``, the ids of each text with the end id, packed and compressed for the way."""
     def compute(texts: pa.Array) -> list:
-        return [[ids + end for ids in _encoder(tokenizer_json).words.encode([x.as_py() or "" for x in texts])]]
+        encoder, codec = _encoder(tokenizer_json), pa.Codec(CODEC, 1)
+        end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
+        found = [ids + end for ids in encoder.words.encode([x.as_py() or "" for x in texts])]
+        return [[PACKED.pack(int(encoder.kind[-1]), len(ids)) + codec.compress(ids, asbytes=True) for ids in found]]
 
     rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     return add_columns(rows, "text", T.StructType([T.StructField("ids", T.BinaryType())]), compute, keep_source=False)
 
 
+def _unpacked(value: bytes) -> np.ndarray:
+    """The ids that `_ids_column` compressed."""
+    width, size = PACKED.unpack_from(value)
+    return np.frombuffer(pa.Codec(CODEC).decompress(value[PACKED.size:], size), f"<u{width}") if size else np.zeros(0, "<u2")
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
         for packed in batch.column(0):
-            found = np.bincount(np.frombuffer(packed.as_buffer(), "<u4"))
+            found = np.bincount(_unpacked(packed.as_py()))
             if len(found) > len(counts):
                 counts = np.concatenate([counts, np.zeros(len(found) - len(counts), np.int64)])
             counts[:len(found)] += found
@@ -118,14 +131,14 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], names=["id", "n"])
 
 
-def _block(partition: int, start: int, docs: list[tuple[int | None, bytes]], rank_of: np.ndarray) -> bytes:
-    ids = np.frombuffer(b"".join([ids for _, ids in docs]), "<u4")
+def _block(partition: int, start: int, docs: list[tuple[int | None, np.ndarray]], rank_of: np.ndarray) -> bytes:
+    ids = np.concatenate([ids for _, ids in docs])
     control, data = encode_ranks(rank_of[ids])
     return b"".join([
         HEADER.pack(MAGIC, partition, start, len(docs), len(ids), len(data)),
         np.array([doc or 0 for doc, _ in docs], "<i8").tobytes(),
         np.array([doc is not None for doc, _ in docs], np.uint8).tobytes(),
-        np.array([len(ids) // 4 for _, ids in docs], "<i8").tobytes(), control, data])
+        np.array([len(ids) for _, ids in docs], "<i8").tobytes(), control, data])
 
 
 def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, id_column: str = "doc_id", text: str = "text",
@@ -150,8 +163,8 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, id_column: str
         partition, start, held, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             for doc, ids in zip(*batch.columns):
-                held.append((doc.as_py(), ids.as_py()))
-                size += len(held[-1][1]) // 4
+                held.append((doc.as_py(), _unpacked(ids.as_py())))
+                size += len(held[-1][1])
                 if size >= BLOCK_IDS:
                     yield pa.RecordBatch.from_arrays([pa.array([_block(partition, start, held, rank_of)])], names=["block"])
                     start, held, size = start + size, [], 0
