@@ -101,20 +101,23 @@ def _encoder(tokenizer_json: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_json)
 
 
+def _packed(ids: bytes, kind: str) -> bytes:
+    return PACKED.pack(int(kind[-1]), len(ids)) + pa.Codec(CODEC, 1).compress(ids, asbytes=True)
+
+
 def _ids_column(docs: DataFrame, tokenizer_json: str, id_column: str, text: str, end_id: int | None) -> DataFrame:
     """``doc_id`` and ``ids``, the ids of each text with the end id, packed and compressed for the way."""
     def compute(texts: pa.Array) -> list:
-        encoder, codec = _encoder(tokenizer_json), pa.Codec(CODEC, 1)
+        encoder = _encoder(tokenizer_json)
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
-        found = [ids + end for ids in encoder.words.encode([x.as_py() or "" for x in texts])]
-        return [[PACKED.pack(int(encoder.kind[-1]), len(ids)) + codec.compress(ids, asbytes=True) for ids in found]]
+        return [[_packed(ids + end, encoder.kind) for ids in encoder.words.encode([x.as_py() or "" for x in texts])]]
 
     rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     return add_columns(rows, "text", T.StructType([T.StructField("ids", T.BinaryType())]), compute, keep_source=False)
 
 
 def _unpacked(value: bytes) -> np.ndarray:
-    """The ids that `_ids_column` compressed."""
+    """The ids that `_packed` compressed."""
     width, size = PACKED.unpack_from(value)
     return np.frombuffer(pa.Codec(CODEC).decompress(value[PACKED.size:], size), f"<u{width}") if size else np.zeros(0, "<u2")
 
