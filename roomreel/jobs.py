@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from roomreel.functions.dates import resolve_as_of
 from roomreel.functions.values import json_value, xml_value
 from roomreel.operators.dedup import distinct_payments, distinct_rentals
-from roomreel.plans import approx, batch, housing, intake, model, movements, quality, rental
+from roomreel.plans import approx, batch, housing, intake, model, movements, quality, recommend, rental
 from roomreel.session import materialize, new_work_dir
 from roomreel.sinks import export
 from roomreel.sinks.housing_store import HousingStore
+from roomreel.sinks.rental_mart import Lookups, RentalMart
 from roomreel.sources.intake_files import read_intake_files
 from roomreel.sources.tables import Tables, create_tables
 
@@ -111,7 +112,7 @@ def _revenue_inputs(t: Tables):
 
 
 def top_revenue_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The category name (names, on a tie) with the largest total payments."""
+    """The category name (names, on a tie) with the largest total payments; an unknown total ranks first."""
     return rental.top_revenue_category(*_revenue_inputs(_t(spark, tables_dir)))
 
 
@@ -138,7 +139,7 @@ def film_rental_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_stock_gaps(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
-    """Films in the ``top`` dense ranks of rentals per copy; films with demand but no copy are NULL and last."""
+    """Films in the ``top`` dense ranks of rentals per copy; all films without a copy too."""
     t = _t(spark, tables_dir)
     return rental.film_stock_gaps(t.get("film"), t.get("inventory"), t.get("rental"), top)
 
@@ -256,6 +257,20 @@ def payment_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(distinct_payments(_t(spark, tables_dir).get("payment")), "payment_once")
 
 
+def rental_mart(spark: SparkSession, tables_dir: str, root: str | None = None, rental: DataFrame | None = None,
+                payment: DataFrame | None = None) -> DataFrame:
+    """Refresh the wide rental table at ``root`` with delivered rentals and payments; returns the whole table.
+
+    The deliveries are the stored tables unless given; a root without a table gets one. Without
+    ``root`` the table is built in a fresh work folder.
+    """
+    t = _t(spark, tables_dir)
+    mart = RentalMart(spark, root or new_work_dir(spark, "rental_mart"))
+    mart.refresh(t.get("rental") if rental is None else rental, t.get("payment") if payment is None else payment,
+                 Lookups(*[t.get(x) for x in ("renter", "inventory", "film", "film_category", "category")]))
+    return mart.rows()
+
+
 # Data-quality checks -----------------------------------------------------------------
 
 def reference_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,6 +568,12 @@ def inactive_renter_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.inactive_renter_model(t.get("renter"), t.get("rental"), t.get("inventory"), t.get("payment"))
 
 
+def film_recommendations(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 10, 1), k: int = 10) -> DataFrame:
+    """``k`` films for every renter that they haven't rented, learned from all rentals before ``cutoff``."""
+    t = _t(spark, tables_dir)
+    return recommend.film_recommendations(t.get("rental"), t.get("inventory"), cutoff, k)
+
+
 def overdue_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returned rentals kept longer than their film's rental duration, with the days overdue."""
     t = _t(spark, tables_dir)

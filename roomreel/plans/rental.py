@@ -103,10 +103,9 @@ def category_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame
 
 def top_revenue_category(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
                          film_category: DataFrame, category: DataFrame) -> DataFrame:
-    """The category name (names, on a tie) with the largest total payments."""
+    """The category name (names, on a tie) with the largest total payments; an unknown total ranks first."""
     totals = category_revenue(payment, rental, inventory, film, film_category, category)
-    return top_dense_rank(totals.where(F.col("money_spent").isNotNull()), "money_spent", 1, rank_col="rank").select(
-        "name", "money_spent")
+    return top_dense_rank(totals, "money_spent", 1, rank_col="rank", nulls_first=True).select("name", "money_spent")
 
 
 def category_revenue_ranking(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
@@ -309,12 +308,15 @@ def store_monthly_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def film_stock_gaps(film: DataFrame, inventory: DataFrame, rental: DataFrame, top: int = 20) -> DataFrame:
-    """Films in the ``top`` dense ranks of rentals per copy; films with demand but no copy are NULL and last."""
-    counts = film_rental_counts(film, inventory, rental).withColumn(
-        "rentals_per_copy",
-        F.when(F.col("copies") > 0, F.col("rentals").cast("double") / F.col("copies")).otherwise(F.lit(None)))
-    return top_dense_rank(counts, "rentals_per_copy", top, rank_col="gap_rank").select(
+    """Films in the ``top`` dense ranks of rentals per copy, and all films without any copy (unranked)."""
+    held = film_rental_counts(film, inventory, rental).where(F.col("copies") > 0).withColumn(
+        "rentals_per_copy", F.col("rentals").cast("double") / F.col("copies"))
+    ranked = top_dense_rank(held, "rentals_per_copy", top, rank_col="gap_rank").select(
         "film_id", "title", "copies", "rentals", "rentals_per_copy", "gap_rank")
+    unstocked = film.select("film_id", "title").join(inventory.select("film_id"), "film_id", "left_anti")
+    return ranked.unionByName(unstocked.select(
+        "film_id", "title", F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("rentals"),
+        F.lit(None).cast("double").alias("rentals_per_copy"), F.lit(None).cast("long").alias("gap_rank")))
 
 
 def rental_hours(rental: DataFrame) -> DataFrame:
@@ -474,8 +476,9 @@ GROUP BY 1, 2
 FILM_STOCK_GAPS_SQL = """
 WITH counts AS (""" + FILM_RENTAL_COUNTS_SQL + """),
 g AS (SELECT *, CASE WHEN copies > 0 THEN CAST(rentals AS DOUBLE) / copies END AS rentals_per_copy FROM counts),
-ranked AS (SELECT *, DENSE_RANK() OVER (ORDER BY rentals_per_copy DESC NULLS LAST) AS rk FROM g)
-SELECT film_id, title, copies, rentals, rentals_per_copy, CAST(rk AS BIGINT) AS gap_rank FROM ranked WHERE rk <= 20
+ranked AS (SELECT *, CASE WHEN copies > 0 THEN DENSE_RANK() OVER (ORDER BY rentals_per_copy DESC NULLS LAST) END AS rk FROM g)
+SELECT film_id, title, copies, rentals, rentals_per_copy, CAST(rk AS BIGINT) AS gap_rank
+FROM ranked WHERE rk <= 20 OR copies = 0
 """
 
 RENTAL_HOURS_SQL = """

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomreel.plans import housing, rental
 from tests.conftest import assert_same_rows
@@ -96,3 +97,16 @@ def test_category_matrix_counts_each_rental_once(tables):
                                         t["category"]).collect()
     assert_same_rows(got, [("Aden", "Children", 1.5, 1), ("Aden", "Drama", 1.5, 1), ("Ba-Ba", "Children", None, 1),
                            ("Ba-Ba", "Drama", 48.0, 1), ("alto", "Children", 24.0, 1)])
+
+
+def test_unknown_revenue_ranks_first_and_films_without_copies_are_listed(tables):
+    t = tables
+    unknown = t["payment"].withColumn("amount", F.lit(None).cast("decimal(5,2)"))
+    drama_only = t["film_category"].join(t["category"].where("name = 'Drama'"), "category_id", "left_semi")
+    films = drama_only.join(t["inventory"], "film_id").select("inventory_id").distinct()
+    others = t["rental"].join(films, "inventory_id", "left_anti").select("rental_id")
+    mixed = unknown.join(others, "rental_id", "left_anti").unionByName(t["payment"].join(others, "rental_id", "left_semi"))
+    got = rental.top_revenue_category(mixed, t["rental"], t["inventory"], t["film"], t["film_category"], t["category"])
+    assert ("Drama", None) in [tuple(x) for x in got.collect()]
+    gaps = {x.film_id: tuple(x)[2:] for x in rental.film_stock_gaps(t["film"], t["inventory"], t["rental"]).collect()}
+    assert gaps[3] == (0, 0, None, None) and len(gaps) == t["film"].count()
