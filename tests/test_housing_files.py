@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 from roomreel import jobs
 from roomreel.sinks.housing_store import HousingStore
-from roomreel.sources.intake_files import element_spans
+from roomreel.sources.intake_files import read_arrays
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -39,9 +40,42 @@ def test_json_files_to_caller_sql(spark, scratch):
     assert loaded.rooms().count() == 2 and loaded.students().count() == 1
 
 
-def test_elements_of_arrays():
-    text = ' [ {"a": [1, "]"]} ,2, "x,y" ]\n'
-    assert [text[a:b] for a, b in element_spans(text)] == ['{"a": [1, "]"]}', "2", '"x,y"']
-    assert element_spans("[]") == []
-    for broken in ("", "{}", "[", "[1", "[1,]", "[1 2]", "[1] 2", "[,]"):
-        assert element_spans(broken) is None
+def _elements(spark, folder: str) -> dict:
+    found: dict = {}
+    for row in sorted(read_arrays(spark, folder).collect(), key=lambda row: row.entry_no):
+        found.setdefault(os.path.basename(row.source_file), []).append((row.entry_no, row.payload))
+    return found
+
+
+def test_elements_of_arrays(spark, scratch):
+    good = {"mixed.json": (' [ {"a": [1, "]"]} ,2, "x,y" ]\n', ['{"a": [1, "]"]}', "2", '"x,y"']), "none.json": ("[]", []),
+            "nested.json": ('[{"a": {"b": [{}, {"}": "\\"}"}]}}, {}]', ['{"a": {"b": [{}, {"}": "\\"}"}]}}', "{}"])}
+    folder = os.path.join(scratch, "good")
+    os.makedirs(folder)
+    for name, (text, _) in good.items():
+        _write(folder, name, text)
+    assert _elements(spark, folder) == {name: list(enumerate(parts)) for name, (_, parts) in good.items() if parts}
+    folder = os.path.join(scratch, "broken")
+    os.makedirs(folder)
+    for i, text in enumerate(("", "{}", "[", "[1", "[1,]", "[1 2]", "[1] 2", "[,]", "[{}]}", "[{}", '["a]', "{} []", "1, []")):
+        _write(folder, f"{i}.json", text)
+    found = _elements(spark, folder)
+    assert len(found) == 13
+    for parts in found.values():  # each holds something that no load accepts
+        assert any(text is None or not text or text == "1 2" for _, text in parts)
+
+
+def test_one_file_is_read_by_many_tasks(spark, scratch):
+    draw = random.Random(11)
+    texts = ['"', "\\", "}", "{", "[", "]", ",", "é", "\n", "x" * 40]
+    rows = [{"id": i, "name": "".join(draw.choices(texts, k=draw.randint(0, 12))), "more": [{"n": i}] * draw.randint(0, 2)}
+            for i in range(4_000)]
+    parts = [json.dumps(row, ensure_ascii=i % 2 == 0, indent=draw.choice([None, 1])) for i, row in enumerate(rows)]
+    _write(scratch, "rooms.json", "[" + " ,\n".join(parts) + "]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9973")
+    try:
+        assert _elements(spark, os.path.join(scratch, "rooms.json"))["rooms.json"] == list(enumerate(parts))
+        assert spark.read.option("lineSep", "}").text(os.path.join(scratch, "rooms.json")).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
