@@ -29,6 +29,7 @@ ISO_DATETIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
                 r"(?:Z|z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])?)?$")
 JSON_SPACE_THEN_OBJECT = r"^[ \t\r\n]*\{"
 EPOCH_MILLIS_ABOVE = 2e10
+LONG_MAX = 9_223_372_036_854_775_807
 # Microseconds from 1970 to the first and the last moment of the years 1 to 9999.
 FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
@@ -59,16 +60,21 @@ def _extract_fields(parsed: DataFrame) -> DataFrame:
 
 
 def whole_number_value(v: Column, kind: Column) -> Column:
-    """The bigint value of an integer-like JSON field, NULL when it is not one."""
+    """The bigint value of an integer-like JSON field, NULL when it is not one.
+
+    A whole number beyond bigint becomes the largest or smallest one, which no column limit accepts.
+    """
     as_double = F.try_variant_get(v, "$", "double")
     text = F.trim(F.try_variant_get(v, "$", "string"))
-    text_number = F.regexp_replace(text, r"\.0*$", "").try_cast("decimal(38,0)")
+    most, least = F.lit(LONG_MAX), F.lit(-LONG_MAX - 1)
+    of_text = F.coalesce(F.regexp_replace(text, r"\.0*$", "").try_cast("bigint"), F.when(text.startswith("-"), least).otherwise(most))
+    of_double = F.coalesce(as_double.try_cast("bigint"), F.when(as_double < 0, least).otherwise(most))
     return (
         F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when(kind.startswith("DECIMAL") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), text_number.try_cast("bigint"))
-        .when((kind == "DOUBLE") & (as_double == F.floor(as_double)), as_double.try_cast("bigint"))
+        .when(kind.startswith("DECIMAL") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), of_text)
+        .when((kind == "DOUBLE") & (as_double == F.rint(as_double)) & (F.abs(as_double) < float("inf")), of_double)
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
-        .when((kind == "STRING") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), text_number.try_cast("bigint"))
+        .when((kind == "STRING") & F.regexp_like(text, F.lit(WHOLE_NUMBER_TEXT)), of_text)
     )
 
 

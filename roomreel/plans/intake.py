@@ -2,22 +2,26 @@
 
 ``housing_load`` is the job: it plans the load of every intake file not yet loaded
 (``roomreel.operators.load_plan``), writes the added rows, the quarantined rejects and the
-per-file outcomes as one committed run of a ``HousingStore``, and returns the outcome of
-every file loaded so far. Running it again over the same input plans no file and changes
-nothing; running it after a stop finishes the remaining files.
+per-file outcomes as committed runs of a ``HousingStore``, and returns the outcome of every
+file loaded so far. Files are committed in order, in groups of a bounded number of records, so
+a stopped load repeats its last group at most. Running it again over the same input plans no
+file and changes nothing; running it after a stop finishes the remaining files.
 
 The other functions expose single steps of the same rules for inspection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roomreel.operators import load_plan as lp
 from roomreel.operators import validate as v
 from roomreel.sinks.housing_store import HousingStore
 
+#: Records after which a load commits the files so far.
+RECORDS_PER_COMMIT = 20_000_000
+
 
 def typed_intake_records(records: DataFrame) -> DataFrame:
     """Every intake row parsed and typed once, also for the filters that follow.
@@ -96,24 +100,54 @@ def pending_records(records: DataFrame, store: HousingStore, files_limit: int |
     return pending
 
 
+def _position() -> Column:
+    """Where a file stands in the loading order."""
+    return F.struct(_file_order()[0].alias("turn"), F.col("source_file").alias("source_file"))
+
+
+def file_groups(pending: DataFrame, records_per_commit: int) -> list[tuple]:
+    """First and last position of every group of files that is committed at once, in loading order.
+
+    A group ends with the file that brings it to ``records_per_commit``. What reaches the driver is
+    one row for each group.
+    """
+    files = pending.groupBy("source_file", "kind").agg(F.count(F.lit(1)).alias("n")).select(_position().alias("at"), "n")
+    before = F.coalesce(F.sum("n").over(Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    grouped = files.select("at", F.floor(before / records_per_commit).alias("group"))
+    rows = grouped.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).orderBy("group").collect()
+    return [(row["first"], row["last"]) for row in rows]
+
+
+def _within(first: Row, last: Row) -> Column:
+    low, high = (F.struct(F.lit(x["turn"]).alias("turn"), F.lit(x["source_file"]).alias("source_file")) for x in (first, last))
+    # The plain range of names lets the scan skip what can't belong to the group.
+    names = F.col("source_file").between(first["source_file"], last["source_file"]) if first["turn"] == last["turn"] else F.lit(True)
+    return names & (_position() >= low) & (_position() <= high)
+
+
 def load_into(store: HousingStore, records: DataFrame, files_limit: int | None = None,
-              run: str | None = None) -> lp.LoadPlan:
-    """Plan and commit the load of the pending files of ``records`` into ``store``."""
+              run: str | None = None, records_per_commit: int = RECORDS_PER_COMMIT) -> None:
+    """Plan and commit the load of the pending files of ``records`` into ``store``.
+
+    With ``run`` all of them are committed as that run.
+    """
     pending = pending_records(records, store, files_limit)
-    plan = lp.plan_load(pending, store.rooms(), store.students())
-    store.write_run(
-        rooms=plan.room_inserts.select("id", "name"),
-        students=plan.student_inserts.select(*lp.STUDENT_FIELDS),
-        quarantine=plan.rejects,
-        outcomes=plan.outcomes,
-        run=run,
-    )
-    return plan
-
-
-def housing_load(store: HousingStore, records: DataFrame, files_limit: int | None = None) -> DataFrame:
+    groups = [None] if run is not None else [_within(*group) for group in file_groups(pending, records_per_commit)]
+    for group in groups:
+        plan = lp.plan_load(pending if group is None else pending.where(group), store.rooms(), store.students())
+        store.write_run(
+            rooms=plan.room_inserts.select("id", "name"),
+            students=plan.student_inserts.select(*lp.STUDENT_FIELDS),
+            quarantine=plan.rejects,
+            outcomes=plan.outcomes,
+            run=run,
+        )
+
+
+def housing_load(store: HousingStore, records: DataFrame, files_limit: int | None = None,
+                 records_per_commit: int = RECORDS_PER_COMMIT) -> DataFrame:
     """Load pending intake files into ``store``; return the outcome of every file loaded so far."""
-    load_into(store, records, files_limit)
+    load_into(store, records, files_limit, records_per_commit=records_per_commit)
     return store.load_log()
 
 
