@@ -43,7 +43,7 @@ FOUND = T.StructType([
         T.StructField("item_word", T.LongType()),
         T.StructField("doc_word", T.LongType()),
         T.StructField("n_words", T.LongType())]))),
-    T.StructField("hit_words", T.BinaryType()),
+    T.StructField("_hit_words", T.BinaryType()),
 ])
 
 
@@ -165,13 +165,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, text:
                          keep_text or block < blocks - 1)
         if blocks > 1:
             earlier = docs = materialize(docs, "benchmark_passages")
-    return docs.drop("hit_words")
+    return docs.drop("_hit_words")
 
 
 def _one_pass(docs: DataFrame, items: tuple, window: int, text: str, again: bool, keep_text: bool) -> DataFrame:
     source = "_text_and_found"
     fields = [F.col(f"`{text}`").cast("binary").alias("text")]
-    fields += [F.col("hit_words"), F.col("matches")] if again else []
+    fields += [F.col("_hit_words"), F.col("matches")] if again else []
     rows = docs.withColumn(source, F.struct(*fields))
     rows = rows if keep_text else rows.drop(text)
 

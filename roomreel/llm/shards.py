@@ -83,11 +83,14 @@ def assign_shards(docs: DataFrame, shards: int = 24, tolerance: float = TOLERANC
 
     # Slots are numbered in small parts of a shard, each after the rows of the parts before it.
     parts = max(1, -(-keys.count() // (shards * ROWS_PER_TASK)))
-    part = F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int")
-    counts = keys.groupBy(shard_of(F.col("key")).alias("shard"), part.alias("_part")).count()
+
+    def part_of(key):
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("_part")
+
+    counts = keys.groupBy(shard_of(F.col("key")).alias("shard"), part_of("key")).count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("shard", "_part", F.coalesce(before, F.lit(0)).alias("_before"))
-    placed = rows.withColumn("shard", shard_of(F.col("_key"))).withColumn("key", F.col("_key")).withColumn("_part", part)
+    placed = rows.withColumn("shard", shard_of(F.col("_key"))).withColumn("_part", part_of("_key"))
     within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_key", doc_id)) - 1
     slotted = placed.withColumn("_row", within).join(offsets, ["shard", "_part"])
     first = [c for c in rows.columns if c != "_key"]

@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: labels are known for documents, offences lie in sentences.
 
 Every sentence gets a probability from a logistic model over character n-grams of its words. A
-document is toxic if any of its sentences is, so its score is the noisy-or of theirs. Only the
+document is toxic if any of its sentences is, so its score is the noisy-or of theirs. What a sentence
+without any telling n-gram would get is taken off each, so a long harmless text adds up to nothing. Only the
 document score is compared with the label when fitting; which sentences offend is learned on the
 way, and the fitted model can point them out.
 
@@ -35,6 +36,8 @@ GRAM_SIZES = (5,)
 THRESHOLD = 0.7
 #: A sentence is pointed out from this probability on.
 SENTENCE_THRESHOLD = 0.5
+#: Of the sentences below this probability only the likeliest counts, however many a long text has.
+FAINT = 0.2
 REMEMBERED_WORDS = 300_000
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -67,7 +70,8 @@ class ToxicityModel:
         """The document's score and its offending sentences (start, end, probability)."""
         if self.bias is None:
             return 0.0, []
-        known, new, total, start, plain, offending = self.words, self._word, 0.0, 0, 0, []
+        known, new, total, start, offending = self.words, self._word, 0.0, 0, []
+        plain, faint = float(np.logaddexp(0.0, self.bias)), 0.0
         lowered = text.lower()
         # Lower-casing can change the length of a text; positions then come from the text itself.
         source = lowered if len(lowered) == len(text) else text
@@ -80,15 +84,16 @@ class ToxicityModel:
                 known_weight = known.get(word)
                 weight += new(word) if known_weight is None else known_weight
             if weight:
-                odds = float(np.logaddexp(0.0, self.bias + weight))
-                total += odds
-                if 1 - np.exp(-odds) >= SENTENCE_THRESHOLD:
-                    offending.append({"start": start, "end": end, "probability": float(1 - np.exp(-odds))})
-            elif words:
-                plain += 1
+                odds = float(np.logaddexp(0.0, self.bias + weight)) - plain
+                probability = float(1 - np.exp(-odds))
+                if probability < FAINT:
+                    faint = max(faint, odds)
+                else:
+                    total += odds
+                if probability >= SENTENCE_THRESHOLD:
+                    offending.append({"start": start, "end": end, "probability": probability})
             start = stop.end() if stop else len(source) + 1
-        total += plain * float(np.logaddexp(0.0, self.bias))
-        return float(1 - np.exp(-total)), offending
+        return float(1 - np.exp(-total - faint)), offending
 
 
 def _sentences(text: str | None) -> Iterator[list[str]]:
@@ -138,10 +143,12 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 300, rate: flo
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
         logits = values[-1] + np.bincount(row, values[column], len(doc))
-        totals = np.maximum(np.bincount(doc, np.logaddexp(0.0, logits), len(classes)), 1e-9)
+        gains = np.logaddexp(0.0, logits) - np.logaddexp(0.0, values[-1])
+        totals = np.maximum(np.bincount(doc, gains, len(classes)), 1e-6)
         pull = np.where(classes, 1 / np.expm1(np.minimum(totals, 50.0)), -1.0)
-        slope = pull[doc] / (1 + np.exp(-np.clip(logits, -50, 50)))
-        gradient = np.append(np.bincount(column, slope[row], len(number)), slope.sum()) / len(classes)
+        rise = 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
+        slope, base = pull[doc] * rise, 1 / (1 + np.exp(-values[-1]))
+        gradient = np.append(np.bincount(column, slope[row], len(number)), (pull[doc] * (rise - base)).sum()) / len(classes)
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient ** 2
         values += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-6)
         values[:-1] = np.maximum(values[:-1], 0.0)

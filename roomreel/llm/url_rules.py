@@ -70,11 +70,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                 F.sha2(F.concat("host_suffix", "path_prefix"), 256).alias("digest"))
         .withColumn("short", F.left("digest", F.lit(SHORT)))
     )
-    hits = expanded.join(listed, ["short", "digest", "host_length"])
+    # Short prefixes find the candidates, full digests confirm them.
+    rule = listed.withColumnsRenamed({"digest": "rule_digest", "host_length": "rule_host_length"})
+    hits = expanded.join(rule, "short").filter((F.col("digest") == F.col("rule_digest")) & (F.col("host_length") == F.col("rule_host_length")))
     best = hits.groupBy("host", "path").agg(F.max(F.struct(
         F.length("rule"), "host_length", (F.col("verdict") == "allow").alias("allows"), "rule", "verdict")).alias("best"))
-    best = best.select("host", "path", "best.rule", F.col("best.verdict").alias("found"))
+    best = best.select("host", "path", "best.rule", F.col("best.verdict").alias("_ruled"))
     judged = urls.join(best, ["host", "path"], "left")
     first = [c for c in urls.columns if c not in ("host", "path")]
     return judged.select(*[F.col(f"`{c}`") for c in first], "host", "path", "rule",
-                         F.coalesce("found", F.lit(default)).alias("verdict"))
+                         F.coalesce("_ruled", F.lit(default)).alias("verdict"))
