@@ -1,7 +1,8 @@
 """Preparing stored documents for training: filter, deduplicate, decontaminate, redact, tokenize.
 
 Every stage takes (spark, docs, tables folder) and returns the documents that it keeps, with the
-columns of ``documents``; the last returns token ids. `run` writes each stage's result as Parquet in
+columns of ``documents``; the last returns token ids. A document without text is kept by all of them, and
+an empty table stays empty. `run` writes each stage's result as Parquet in
 the shared checkpoint folder and reads it back for the next, so a lost executor never reaches
 further back than one stage.
 """
@@ -21,8 +22,9 @@ REDACTED = "[secret]"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects; it is fitted on the labelled ones among them."""
     model = toxicity.fit_from_tables(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_document"), docs["text"])
+    scored = toxicity.score_toxicity(rows, model, keep_text=False)
+    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
