@@ -40,3 +40,9 @@ def drain(query: StreamingQuery) -> None:
 
 def batch_path(output_dir: str, batch_id: int) -> str:
     return f"{output_dir.rstrip('/')}/batch={batch_id:012d}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running query has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -7,11 +7,11 @@
   and drops rows arriving later than that.
 * ``start_payment_revenue`` keeps revenue per category name current.
 
-Running totals are kept in Spark's aggregation state and written whole (``complete`` mode)
-after every batch, so the output table always equals the batch report over everything
-received so far. Static dimensions are joined per batch (stream-static joins); the payment
-attribution table is written once to the shared work folder so that each batch joins a
-single prepared table instead of re-deduplicating the rental table.
+Hours per category are summed batch by batch and added to the stored totals. The other running
+totals are kept in Spark's aggregation state and written whole (``complete`` mode). Either way the
+output table equals the batch report over everything received so far. Static dimensions are joined
+per batch (stream-static joins); the payment attribution table is written once to the shared work
+folder so that each batch joins a single prepared table instead of re-deduplicating the rental table.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomreel.functions.dates import elapsed_micros, micros_to_hours
-from roomreel.operators.attribution import film_category_names
+from roomreel.functions.dates import micros_to_hours
+from roomreel.operators.attribution import film_category_names, rental_hours_by_customer_film
 from roomreel.operators.dedup import distinct_rentals
+from roomreel.sinks.housing_store import path_exists
 from roomreel.sources.tables import PAYMENT_SCHEMA, RENTAL_SCHEMA
-from roomreel.streaming.common import batch_path, feed_stream, use_rocksdb_state
+from roomreel.streaming.common import batch_path, feed_stream, remove_folder, use_rocksdb_state
 
 MONEY = "decimal(15,2)"
+CATEGORY_HOURS = "city string, category_name string, micros decimal(38,0), rentals long"
+#: Versions of a table that a running query leaves for readers.
+KEPT_VERSIONS = 5
 
 
 def _append_batches(output_dir: str):
@@ -36,10 +40,21 @@ def _append_batches(output_dir: str):
 
 
 def _replace_table(output_dir: str):
+    """Write a batch as the table's new version, then point readers to it.
+
+    A run removes the versions that it wrote itself, but for the last `KEPT_VERSIONS`, so storage
+    stays bounded over many batches and a reader has as many batches' time to finish.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(output_dir, batch_id))
+        path = batch_path(output_dir, batch_id)
+        batch.write.mode("overwrite").parquet(path)
         batch.sparkSession.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
             f"{output_dir.rstrip('/')}/_latest/batch={batch_id:012d}")
+        written.append(path)
+        while len(written) > KEPT_VERSIONS:
+            remove_folder(batch.sparkSession, written.pop(0))
     return write
 
 
@@ -48,10 +63,15 @@ def read_appended(spark: SparkSession, output_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output_dir.rstrip('/')}/batch=*")
 
 
-def read_latest(spark: SparkSession, output_dir: str, schema) -> DataFrame:
-    """The table as written by the most recent batch of a complete-mode stream."""
+def read_latest(spark: SparkSession, output_dir: str, schema, before: int | None = None) -> DataFrame:
+    """The table as the most recent batch left it, or the last one ``before`` a batch (empty without any)."""
     root = output_dir.rstrip("/")
-    latest = spark.read.parquet(f"{root}/_latest").agg(F.max("batch")).first()[0]
+    if before is not None and not path_exists(spark, f"{root}/_latest"):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema("batch long").parquet(f"{root}/_latest")
+    latest = (versions if before is None else versions.where(F.col("batch") < before)).agg(F.max("batch")).first()[0]
+    if latest is None and before is not None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_path(root, latest))
 
 
@@ -67,25 +87,34 @@ def start_rental_dedup(spark: SparkSession, feed_dir: str, output_dir: str, chec
 def start_category_hours(spark: SparkSession, feed_dir: str, renter: DataFrame, inventory: DataFrame,
                          film: DataFrame, film_category: DataFrame, category: DataFrame, output_dir: str,
                          checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep ``city, category_name, micros, rentals`` current under ``output_dir``."""
+    """Keep ``city, category_name, micros, rentals`` current under ``output_dir``.
+
+    Each batch is summed per renter and film before any other join and then added to the stored totals,
+    so an account with a large share of all rentals adds one row for each of its films. A batch that runs
+    again after a stop starts from the totals before it.
+    """
     use_rocksdb_state(spark)
+    replace = _replace_table(output_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The lookups belong to the caller's session, the stored totals are read in the same one.
+        new = (
+            rental_hours_by_customer_film(batch, inventory)
+            .join(renter.select("customer_id", "city"), "customer_id")
+            .join(film_category_names(film, film_category, category), "film_id")
+            .select("city", "category_name", (F.col("micros") * F.col("weight")).cast("decimal(38,0)").alias("micros"), "rentals")
+        )
+        stored = read_latest(batch.sparkSession, output_dir, CATEGORY_HOURS, before=batch_id)
+        replace(stored.unionByName(new).groupBy("city", "category_name").agg(
+            F.sum("micros").alias("micros"), F.sum("rentals").alias("rentals")), batch_id)
+
     rentals = feed_stream(spark, feed_dir, RENTAL_SCHEMA, files_per_batch).dropDuplicates(["rental_id"])
-    names = film_category_names(film, film_category, category)
-    attributed = (
-        rentals.select("rental_id", "inventory_id", "customer_id",
-                       elapsed_micros("rental_date", "return_date").cast("decimal(38,0)").alias("micros"))
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .join(renter.select("customer_id", "city"), "customer_id")
-        .join(names, "film_id")
-    )
-    totals = attributed.groupBy("city", "category_name").agg(
-        F.sum(F.col("micros") * F.col("weight")).alias("micros"), F.count(F.lit(1)).alias("rentals"))
-    return (totals.writeStream.outputMode("complete").foreachBatch(_replace_table(output_dir))
+    return (rentals.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def category_hours_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    t = read_latest(spark, output_dir, "city string, category_name string, micros decimal(38,0), rentals long")
+    t = read_latest(spark, output_dir, CATEGORY_HOURS)
     return t.select("city", "category_name", micros_to_hours(F.col("micros")).alias("rental_hours"),
                     F.col("rentals").cast("long"))
 
