@@ -1,28 +1,28 @@
 """Tie-aware dense ranking that never funnels every group through one task.
 
 A plain ``dense_rank().over(Window.orderBy(m))`` without a partition key moves every row
-to a single partition. Both helpers below rank the *distinct metric values* instead and
-join the rank back to the rows:
+to a single partition. The helpers below avoid that:
 
 * ``top_dense_rank`` keeps the best ``n`` distinct values. Their selection is a
   ``TakeOrderedAndProject`` (per-partition top-n, then a merge of at most
   ``n x partitions`` values), and the rank table it produces has at most ``n`` rows, so
   broadcasting it is safe at any scale.
-* ``dense_rank`` ranks all distinct values. They are range-partitioned and sorted, each
-  value's position being its index inside its partition plus the number of values held by
-  earlier partitions (a table with one row per partition), so no single task sees more than
-  one range of values.
-
-NULL is one value, placed first or last as asked, and the join back uses null-safe
-equality so NULL metrics keep their rank. The ranked rows are written once to the shared
-checkpoint folder, so the value ranking and the join back share one computation of the
-(usually expensive) aggregate, and a later call computes it anew from the tables as they are.
+* ``dense_rank`` ranks all rows. They are range-partitioned by value, and then by their other columns,
+  so a value that very many rows share is spread over several ranges. Each range ranks its own rows; a
+  table with one row per range tells how many values the earlier ranges hold, and whether the first one
+  goes on from the range before. No rows are joined on the ranked value.
+
+NULL is one value, placed first or last as asked; where top ranks are joined back, null-safe equality
+keeps the rank of NULL metrics. The ranked rows are written once to the shared checkpoint folder, so
+the ranking and its summary share one computation of the (usually expensive) aggregate, and a later
+call computes it anew from the tables as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from roomreel.session import materialize
 
@@ -35,13 +35,6 @@ def _order(col: Column, descending: bool, nulls_first: bool) -> Column:
     return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
 
 
-def _join_back(df: DataFrame, metric: str, ranks: DataFrame, rank_col: str, how: str,
-               broadcast_ranks: bool) -> DataFrame:
-    right = F.broadcast(ranks) if broadcast_ranks else ranks
-    joined = df.join(right, df[metric].eqNullSafe(right[_VALUE]), how)
-    return joined.drop(_VALUE)
-
-
 def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", descending: bool = True,
                    nulls_first: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``metric`` is among its ``n`` best distinct values, with their dense rank."""
@@ -50,39 +43,34 @@ def top_dense_rank(df: DataFrame, metric: str, n: int, rank_col: str = "rank", d
     best = values.orderBy(_order(F.col(_VALUE), descending, nulls_first)).limit(n)
     ranked = best.withColumn(
         rank_col, F.dense_rank().over(Window.orderBy(_order(F.col(_VALUE), descending, nulls_first))).cast("long"))
-    return _join_back(df, metric, ranked, rank_col, "inner", broadcast_ranks=True)
+    return df.join(F.broadcast(ranked), df[metric].eqNullSafe(ranked[_VALUE])).drop(_VALUE)
 
 
 def dense_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: bool = True,
                nulls_first: bool = False, partitions: int | None = None) -> DataFrame:
     """Every row of ``df`` with the dense rank of its ``metric`` over the whole DataFrame.
 
-    The distinct values are ranked in ``partitions`` ranges (by default as many as shuffle
-    partitions), so the work spreads over all tasks.
+    The rows are ranked in ``partitions`` ranges (by default as many as shuffle partitions), so the
+    work spreads over all tasks, also if most rows share one value.
     """
-    spark = df.sparkSession
-    df = materialize(df, "ranked_rows")
-    order = _order(F.col(_VALUE), descending, nulls_first)
-    values = df.select(F.col(metric).alias(_VALUE)).distinct()
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (
-        values.repartitionByRange(partitions, order)
-        .sortWithinPartitions(order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    )
-    # Positions must agree between the per-partition counts and the rows they offset, so
-    # the ranked value set is written once to the shared checkpoint folder.
-    positioned = materialize(positioned, "ranked_values")
-    counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    ranked = positioned.join(F.broadcast(offsets), "_part").select(
-        _VALUE, (F.col("_offset") + F.col("_pos") + 1).cast("long").alias(rank_col))
-    return _join_back(df, metric, ranked, rank_col, "left", broadcast_ranks=False)
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _order(F.col(metric), descending, nulls_first)
+    # Ties are spread by what else the rows hold, which stays the same if a task runs again.
+    others = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, AtomicType)]
+    ranged = df.repartitionByRange(partitions, order, F.xxhash64(*others)).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranked_rows")
+    ranked = ranged.withColumn("_place", F.dense_rank().over(Window.partitionBy("_range").orderBy(order)))
+
+    ranges = ranked.groupBy("_range").agg(
+        F.max("_place").alias("values"), F.min_by(F.struct(metric), "_place").alias("first"), F.max_by(F.struct(metric), "_place").alias("last"))
+    along = Window.orderBy("_range")
+    goes_on = F.coalesce(F.col("first").eqNullSafe(F.lag("last").over(along)), F.lit(False)).cast("long")
+    earlier = F.coalesce(F.sum("values").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = ranges.select("_range", earlier.alias("earlier"), goes_on.alias("goes_on")).select(
+        "_range", (F.col("earlier") - F.sum("goes_on").over(along)).alias("_shift"))
+    return ranked.join(F.broadcast(shifts), "_range").withColumn(
+        rank_col, (F.col("_shift") + F.col("_place")).cast("long")).drop("_range", "_place", "_shift")
 
 
 def dense_rank_within(df: DataFrame, partition_by: list[str], metric: str, rank_col: str = "rank",

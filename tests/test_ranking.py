@@ -50,3 +50,16 @@ def test_ranking_sees_changed_tables(spark, scratch):
     assert top_dense_rank(spark.read.parquet(path), "n", 1).first().name == "b"
     spark.createDataFrame([("a", 5), ("b", 2)], "name string, n long").write.mode("overwrite").parquet(path)
     assert top_dense_rank(spark.read.parquet(path), "n", 1).first().name == "a"
+
+
+def test_a_value_that_most_rows_share_is_split_over_ranges(spark):
+    values = [0] * 3_000 + [None] * 700 + list(range(-40, 41)) * 3
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, m long")
+    for descending in (True, False):
+        for nulls_first in (True, False):
+            known = sorted({v for v in values if v is not None}, reverse=descending)
+            order = [None, *known] if nulls_first else [*known, None]
+            ranked = dense_rank(rows, "m", descending=descending, nulls_first=nulls_first, partitions=7)
+            assert {(r.m, r["rank"]) for r in ranked.collect()} == {(v, i) for i, v in enumerate(order, 1)}
+            assert ranked.count() == len(values)
+    assert dense_rank(rows.limit(0), "m").count() == 0
