@@ -52,6 +52,10 @@ def usable(vector: Column) -> Column:
 
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
+#: All substrings by the number of bits they set, and how many set at most 0, 1, 2... of them.
+FLIPPED = np.argsort(BITS_SET, kind="stable")
+PROBES = np.cumsum(np.bincount(BITS_SET, minlength=SUBSTRING + 1))
+
 
 @dataclass
 class CodeModel:
@@ -105,16 +109,21 @@ class BatchIndex:
         self.codes = model.codes(vectors)
         self.tables = []
         for part in self.codes.T:
-            order = np.argsort(part, kind="stable")
-            values, counts = np.unique(part, return_counts=True)
-            self.tables.append((order, values, counts))
+            # Rows by their substring, and where the bucket of every possible substring begins.
+            borders = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << SUBSTRING))])
+            self.tables.append((np.argsort(part, kind="stable"), borders))
 
     def within(self, code: np.ndarray, beyond: int, radius: int) -> np.ndarray:
         """Rows whose code differs in more than ``beyond`` and at most ``radius`` bits."""
-        flips = radius // len(self.tables)
+        # Of codes within the radius, one substring at least differs in no more than an even share of the bits.
+        flips = min(radius // len(self.tables), SUBSTRING)
         met = np.zeros(len(self.ids), bool)
-        for (order, values, counts), part in zip(self.tables, code):
-            met[order[np.repeat(BITS_SET[values ^ part] <= flips, counts)]] = True
+        for (order, borders), part in zip(self.tables, code):
+            buckets = FLIPPED[:PROBES[flips]] ^ part
+            starts, sizes = borders[buckets], borders[buckets + 1] - borders[buckets]
+            filled = sizes > 0
+            starts, sizes = starts[filled], sizes[filled]
+            met[order[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]] = True
         rows = np.flatnonzero(met)
         distances = BITS_SET[self.codes[rows] ^ code].sum(axis=1, dtype=int)
         return rows[(distances > beyond) & (distances <= radius)]
@@ -126,7 +135,8 @@ class BatchIndex:
         rows = rows[self.ids[rows] != query_id]
         # Summed row by row, so that equal vectors get equal scores.
         scores = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * np.sqrt((query * query).sum()))
-        best = np.lexsort((self.ids[rows], -scores))[:count]
+        best = np.lexsort((self.ids[rows], -scores))
+        best = best[np.sort(np.unique(self.ids[rows[best]], return_index=True)[1])[:count]]
         return self.ids[rows[best]], scores[best]
 
 
@@ -140,13 +150,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, r
     A query has fewer rows only if the table has fewer candidates.
     Both tables have ``vec_id`` and ``embedding``; other columns don't matter. A row with the
     query's own id is no candidate. Null, zero and non-finite vectors take no part, nor do vectors
-    of another length than most, or rows without an id. Equal scores go to the smaller id.
+    of another length than most, or rows without an id. Equal scores go to the smaller id. Rows that repeat an id count once.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     asked = queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    asked = asked.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    asked = asked.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).dropDuplicates(["vec_id"])
     common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -163,11 +173,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, r
         beyond, radius = -1, model.radius
         while beyond < longest and (part.num_rows or block == 0 and beyond < 0):
             _search(rows, part, model, size, count, beyond, radius).write.mode("append").parquet(folder)
-            enough = spark.read.schema(FOUND).parquet(folder).groupBy("query_id").count().filter(F.col("count") >= count)
+            enough = spark.read.schema(FOUND).parquet(folder).groupBy("query_id").agg(
+                F.count_distinct("vec_id").alias("count")).filter(F.col("count") >= count)
             part = part.filter(pc.invert(pc.is_in(part["vec_id"], enough.select("query_id").toArrow()["query_id"])))
             beyond, radius = radius, min(max(2 * radius, SUBSTRING), longest)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = spark.read.schema(FOUND).parquet(folder).withColumn("rank", F.row_number().over(best))
+    found = spark.read.schema(FOUND).parquet(folder).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
     return found.filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 

@@ -86,3 +86,12 @@ def test_isolated_vectors_have_all_their_neighbours(spark):
     assert not found.duplicated(["query_id", "vec_id"]).any()
     few = table.where("vec_id >= 1000")
     assert code_index.nearest_neighbours(few, few).count() == 12
+
+
+def test_repeated_vectors_count_once(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, draw.normal(size=24).tolist()) for i in range(300)]
+    vectors = spark.createDataFrame(rows + rows[:150] + rows[:20], "vec_id long, embedding array<double>").repartition(3)
+    found = code_index.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), 5).toPandas()
+    assert len(found) == 6 * 5 and not found.duplicated(["query_id", "vec_id"]).any()
+    assert (found.groupby("query_id")["rank"].max() == 5).all() and (found.query_id != found.vec_id).all()
