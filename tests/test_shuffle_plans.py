@@ -68,6 +68,9 @@ def test_shuffle_joins_match_sql(spark, skewed_tables, shuffle_only, name):
     job, sql = CASES[name]
     df = job(spark, skewed_tables)
     actual = df.collect()
-    if name != "late_rental_arrivals":
-        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if name == "revenue_by_city":  # its joins ran before the rows were written in ranges; ranking needs no other
+        assert "SortMergeJoin" not in plan
+    elif name != "late_rental_arrivals":
+        assert "SortMergeJoin" in plan
     assert_same_rows(actual, duck(skewed_tables).sql(sql).fetchall())
