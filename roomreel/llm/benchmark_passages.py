@@ -7,6 +7,10 @@ the other along the same item are joined, which gives the longest verbatim match
 lie. Documents never leave their task, so there is no shuffle, and a shard needs memory for one
 batch only.
 
+An item may repeat a window, and so may a document. Every different window is looked up once, and a
+place in a document counts once for each item: the match runs on in the item as long as it can, and
+begins anew with the window's first place in the item. Repeated words so make no pairs of places.
+
 A word that no benchmark item has can't be part of a match. Suffixes that reach such a word before
 a whole window has passed are left out before sorting.
 """
@@ -72,9 +76,22 @@ class Passages:
                 starts.append(start)
                 owners.append(owner)
                 lengths.append(size)
-        self.starts, self.owners, self.lengths = (np.array(x, np.int64) for x in (starts, owners, lengths))
-        self.first, self.last = self._keys(first), self._keys(last)
-        self.shortest = int(self.lengths.min()) if lengths else 0
+        owners, starts, lengths = (np.array(x, np.int64) for x in (owners, starts, lengths))
+        first, last = self._keys(first), self._keys(last)
+        # Windows with equal bounds are equal; each keeps its items with the first place in them.
+        _, kept, self.window_at = np.unique(np.stack([first, last], axis=1).view(f"V{8 * self.window}").ravel(),
+                                            return_index=True, return_inverse=True)
+        self.first, self.last, self.lengths = first[kept], last[kept], lengths[kept]
+        self.shortest = int(lengths.min()) if len(lengths) else 0
+        order = np.lexsort((starts, owners, self.window_at))
+        different = np.ones(len(order), bool)
+        different[1:] = np.diff(self.window_at[order]).astype(bool) | np.diff(owners[order]).astype(bool)
+        self.repeats = np.zeros(len(self.items), bool)
+        self.repeats[owners[order[~different]]] = True
+        order = order[different]
+        self.users, self.user_starts = owners[order], starts[order]
+        self.user_from = np.searchsorted(self.window_at[order], np.arange(len(kept) + 1))
+        self.item_from = np.searchsorted(owners, np.arange(len(self.items) + 1))
 
     def _keys(self, rows) -> np.ndarray:
         """Rows of word numbers as byte strings that sort the same way."""
@@ -82,11 +99,11 @@ class Passages:
         return rows.view(f"S{4 * self.window}").ravel()
 
     def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, position in ``codes``) where a window occurs."""
+        """All (different window, position in ``codes``) where a window occurs."""
         ends = np.where(codes == 0, np.arange(len(codes)), len(codes))
         ends = np.minimum.accumulate(ends[::-1])[::-1]
         suffixes = np.flatnonzero(ends - np.arange(len(codes)) >= max(1, self.shortest))
-        if not len(suffixes) or not len(self.starts):
+        if not len(suffixes) or not len(self.first):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         padded = np.concatenate([codes, np.zeros(self.window, codes.dtype)])
         ahead = np.lib.stride_tricks.sliding_window_view(padded, self.window)[suffixes]
@@ -100,6 +117,22 @@ class Passages:
         within = np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
         return windows, suffixes[low[windows] + within]
 
+    def places(self, windows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place in it, length and position for every item that has a found window, sorted by item and position."""
+        counts = self.user_from[windows + 1] - self.user_from[windows]
+        found = np.repeat(np.arange(len(windows)), counts)
+        within = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
+        users = self.user_from[windows[found]] + within
+        owner, start, at, windows = self.users[users], self.user_starts[users], at[found], windows[found]
+        order = np.lexsort((at, owner))
+        owner, start, at, windows = owner[order], start[order], at[order], windows[order]
+        # Where an item repeats windows, go on from the place before if the item does.
+        for i in np.flatnonzero(self.repeats[owner[1:]] & (owner[1:] == owner[:-1]) & (at[1:] == at[:-1] + 1)).tolist():
+            following = self.item_from[owner[i]] + start[i] + 1
+            if following < self.item_from[owner[i] + 1] and self.window_at[following] == windows[i + 1]:
+                start[i + 1] = start[i] + 1
+        return owner, start, self.lengths[windows], at
+
 
 @lru_cache(maxsize=2)
 def _passages(items: tuple, window: int) -> Passages:
@@ -117,9 +150,7 @@ def _find(texts: list[bytes | None], passages: Passages, hits: list[bytes | None
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])[:len(sizes)]
     windows, at = passages.search(np.concatenate(coded) if coded else np.empty(0, np.uint32))
     # Windows that follow each other both in the item and in the document are one match.
-    owner, start, length = passages.owners[windows], passages.starts[windows], passages.lengths[windows]
-    order = np.lexsort((at, at - start, owner))
-    owner, start, length, at = owner[order], start[order], length[order], at[order]
+    owner, start, length, at = passages.places(windows, at)
     new = np.ones(len(at), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1) | (start[1:] != start[:-1] + 1)
     firsts = np.flatnonzero(new)

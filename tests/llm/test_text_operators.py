@@ -173,3 +173,55 @@ def test_wrappers_named_after_boilerplate_keep_their_text(spark):
 
 def test_a_less_than_sign_does_not_end_the_page(spark):
     assert main_texts(spark, ["<p>where a < b holds", "<p>cut off<a hre", "<p>cut off<"]) == ["where a < b holds", "cut off", "cut off"]
+
+
+def test_deep_pages_and_forms(spark):
+    form = "<body><form action=x><div><p>The text of the page</p><input name=a></div></form>"
+    sign_up = "<body><main><p>The text of the page</p><form>Sign up</form></main>"
+    assert main_texts(spark, [form, sign_up, "<div>" * 100_000 + "deep"]) == ["The text of the page"] * 2 + ["deep"]
+
+
+@pytest.mark.parametrize("large_hosts", [1, 3, 10_000])
+def test_pages_follow_the_path_of_their_host(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(main_text, "LARGE_HOSTS", large_hosts)
+    text = "<body><div class={}><p>" + "text " * 90 + "</p></div><div class={}><p>more</p></div>"
+    hosts = ["a"] * 6 + ["b"] * 3 + ["c", ""]
+    rows = [(i, f"http://{host}/", text.format(host, "x") if i not in (0, 6) else text.format(host, host)) for i, host in enumerate(hosts)]
+    rows.append((len(rows), None, "<p>no host"))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    both = ("text " * 90 + "more").strip()
+    assert {r.page_id: r.main_text for r in found.collect()} == {**dict.fromkeys(range(len(hosts)), both), len(hosts): "no host"}
+    assert set(found.columns) == {"page_id", "url", "main_text"}
+
+
+def plain_passages(words, items, window):
+    """Hit words and items with a match, by comparing every window with every place."""
+    hit, names = set(), set()
+    for name, item in items:
+        size = min(window, len(item))
+        for start in range(len(item) - size + 1 if item else 0):
+            for at in range(len(words) - size + 1):
+                if words[at:at + size] == item[start:start + size]:
+                    hit.update(range(at, at + size))
+                    names.add(name)
+    return len(hit), names
+
+
+def test_passages_of_few_different_words(spark):
+    draw = random.Random(5)
+    texts = [draw.choices("abc"[:n % 3 + 1], k=draw.randrange(50)) for n in range(60)]
+    items = [(str(n), draw.choices("abc"[:n % 3 + 1], k=draw.randrange(12))) for n in range(9)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id int, text string")
+    stored = spark.createDataFrame([(name, " ".join(words)) for name, words in items], "item_id string, text string")
+    for row in benchmark_passages.find_passages(docs, stored, window=5).collect():
+        assert (row.n_hit, {m.item_id for m in row.matches}) == plain_passages(texts[row.doc_id], items, 5)
+        for m in row.matches:
+            item = dict(items)[m.item_id]
+            assert texts[row.doc_id][m.doc_word:m.doc_word + m.n_words] == item[m.item_word:m.item_word + m.n_words]
+
+
+def test_one_word_repeated_in_a_long_text_and_a_long_item(spark):
+    docs = spark.createDataFrame([(0, "ha " * 200_000)], "doc_id int, text string")
+    items = spark.createDataFrame([("laugh", "ha " * 5_000)], "item_id string, text string")
+    row = benchmark_passages.find_passages(docs, items).first()
+    assert row.n_hit == 200_000 and max(m.n_words for m in row.matches) == 5_000 and len(row.matches) < 100
