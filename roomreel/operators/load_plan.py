@@ -16,6 +16,9 @@ stored -- but their outcome can be computed without visiting files one by one:
   iterating from the intrinsic failures. Each round is one distributed job; the number of
   rounds is the length of the longest chain of failures, not the number of files.
 
+A load of few records names its ids to the scans of the stored tables, which then skip what can't
+hold them; a larger one would find some of its ids in every file and reads all stored ids.
+
 All heavy steps are aggregations keyed by ``(file, id)`` or ``id``, so no file, id or
 kind is ever funnelled through a single task, and payloads are parsed exactly once.
 """
@@ -32,6 +35,8 @@ from roomreel.session import materialize, spread
 
 INT_MIN, INT_MAX = -2_147_483_648, 2_147_483_647
 NAME_LIMIT = 255
+#: Accepted records up to which a load names its ids to the scans of the stored tables.
+NAMED_RECORDS = 10_000
 STUDENT_FIELDS = ["id", "name", "birthday", "sex", "room"]
 
 
@@ -96,10 +101,26 @@ def _earliest_loading(candidates: DataFrame, failed: DataFrame) -> DataFrame:
     return ok.groupBy("id").agg(F.min("source_file").alias("first_ok"))
 
 
+def _with_ids(stored: DataFrame, ids: set[int | None]) -> DataFrame:
+    """The stored rows with one of these ids, as a filter that the Parquet scan can use."""
+    named = sorted(i for i in ids if i is not None and INT_MIN <= i <= INT_MAX)
+    return stored.where(f"id IN ({', '.join(map(str, named))})" if named else "false")
+
+
+def stored_matches(accepted: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rooms and students that a load of ``accepted`` has to know: all, unless it is small."""
+    few = accepted.select("kind", "id", "room").limit(NAMED_RECORDS + 1).collect()
+    if len(few) > NAMED_RECORDS:
+        return stored_rooms, stored_students
+    rooms = {row["id"] if row["kind"] == "room" else row["room"] for row in few}
+    return _with_ids(stored_rooms, rooms), _with_ids(stored_students, {row["id"] for row in few if row["kind"] == "student"})
+
+
 def plan_load(records: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame) -> LoadPlan:
     """Decide the outcome of loading ``records`` into tables currently holding the stored rows."""
     typed = materialize(typed_records(records), "typed_intake")
     accepted = typed.where(F.col("is_object") & F.col("reason").isNull())
+    stored_rooms, stored_students = stored_matches(accepted, stored_rooms, stored_students)
 
     files = typed.groupBy("source_file").agg(
         F.min("kind").alias("kind"),

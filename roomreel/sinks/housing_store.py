@@ -15,6 +15,9 @@ A restart plans the files that no committed run has logged, against the tables a
 stand, which gives exactly the tables and outcomes of one uninterrupted run. Existing
 rows are never rewritten or copied: the stored tables a store starts from are read where
 they are, and a run only adds its own ``run=<id>`` folders.
+
+The files of a run are sorted by id and carry a Bloom filter of their ids, so a reader that names
+the ids it looks for reads only the files, and the pages in them, that may hold one.
 """
 
 from __future__ import annotations
@@ -48,6 +51,9 @@ OUTCOME_SCHEMA = T.StructType([
 
 COMMIT_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType())])
 
+#: Parquet settings for tables that are searched by id; a filter is no larger than its ids need.
+SEARCHED_BY_ID = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 BASE_RUN = "base"
 
 
@@ -142,7 +148,9 @@ class HousingStore:
         for table, df, schema in (("rooms", rooms, ROOMS_SCHEMA), ("students", students, STUDENTS_SCHEMA),
                                   ("quarantine", quarantine, QUARANTINE_SCHEMA),
                                   ("load_log", outcomes, OUTCOME_SCHEMA)):
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
-                self._path(table, run))
+            rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            by_id = "id" in schema.names
+            rows = rows.sortWithinPartitions("id") if by_id else rows
+            rows.write.mode("overwrite").options(**SEARCHED_BY_ID if by_id else {}).parquet(self._path(table, run))
         self._commit(run)
         return run
