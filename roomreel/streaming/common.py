@@ -17,14 +17,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_batch: int = 1,
+                bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving in ``feed_dir``, oldest first, ``files_per_batch`` at a time.
 
+    With ``bytes_per_batch`` a batch takes, instead, as many waiting files as fit in that size, at least one.
     A file counts however old it is; by default Spark would ignore files dated a week before the newest.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .option(limit[0], str(limit[1]))
         .option("maxFileAge", "36500d")
         .parquet(feed_dir)
     )
