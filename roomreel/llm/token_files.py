@@ -40,6 +40,9 @@ MAGIC = b"FRB1"
 CODEC = "zstd"
 #: Before compressed ids: the bytes of one id and of all ids.
 PACKED = struct.Struct("<BQ")
+#: Characters of texts that are encoded together, and new words that the library gets at once: a Python
+#: worker keeps much of the memory that its largest call took.
+PART_CHARS, PART_WORDS = 1_000_000, 10_000
 
 #: Lengths of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -83,10 +86,21 @@ class LibraryEncoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.kind).tobytes() for x in found]
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, a part of the texts at a time."""
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts):
+            if chars + len(text) > PART_CHARS and end > start:
+                found += self.words.encode(texts[start:end])
+                start, chars = end, 0
+            chars += len(text)
+        return found + self.words.encode(texts[start:]) if texts else []
+
     def _words(self, words: list[str]) -> list[bytes]:
+        return [ids for start in range(0, len(words), PART_WORDS) for ids in self._joined(words[start:start + PART_WORDS])]
+
+    def _joined(self, words: list[str]) -> list[bytes]:
         """The words as one text, cut again at the ids that begin with a space or line break."""
-        if not words:
-            return []
         ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, self.kind)
         cuts = np.flatnonzero(self.begins[ids])
         if len(cuts) != len(words):
@@ -110,7 +124,7 @@ def _ids_column(docs: DataFrame, tokenizer_json: str, id_column: str, text: str,
     def compute(texts: pa.Array) -> list:
         encoder = _encoder(tokenizer_json)
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
-        return [[_packed(ids + end, encoder.kind) for ids in encoder.words.encode([x.as_py() or "" for x in texts])]]
+        return [[_packed(ids + end, encoder.kind) for ids in encoder.encode([x.as_py() or "" for x in texts])]]
 
     rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     return add_columns(rows, "text", T.StructType([T.StructField("ids", T.BinaryType())]), compute, keep_source=False)

@@ -59,6 +59,32 @@ def test_token_files_hold_what_the_library_encodes(spark, docs, scratch, monkeyp
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+def test_library_gets_many_new_words_in_parts():
+    class Recorded:
+        def __init__(self, library):
+            self.library, self.sizes = library, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.sizes.append(sum(map(len, texts)))
+            return self.library.encode_batch_fast(texts, **options)
+
+    encoder = token_files.LibraryEncoder(_tokenizer())
+    encoder.library = recorded = Recorded(encoder.library)
+    texts = [" ".join(f"w{i:x}q" for i in range(start, start + 30_000)) for start in (0, 30_000)]
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.words.encode(texts)]
+    assert max(recorded.sizes) < 100_000 < sum(map(len, texts))
+    assert found == [x.ids for x in recorded.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_texts_encoded_in_parts_keep_their_order(monkeypatch):
+    monkeypatch.setattr(token_files, "PART_CHARS", 10)
+    encoder = token_files.LibraryEncoder(_tokenizer())
+    texts = ["", "one two", "three", "a text longer than a part", "", "x" * 10, "y", "two  spaces\n\nand lines", ""]
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)]
+    assert found == [x.ids for x in encoder.library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoder.encode([]) == []
+
+
 def test_byte_bpe_equals_the_plain_encoder():
     ranks = queries.rank_lines()
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
